@@ -46,14 +46,52 @@ def money_avg(c: str | Column, places: int = 2, zero_when_empty: bool = True) ->
 
 
 def ratio(num: Column, den: Column, places: int = 4) -> Column:
-    """``num / den`` rounded half-up, 0 when the denominator is 0 or null."""
-    exact = num.cast("decimal(38,0)") / den.cast("decimal(38,0)")
+    """``num / den`` for counts, rounded half-up; 0 when the denominator is 0
+    or null. The decimal(20,0) operands keep 18 places in the quotient, so
+    the single final rounding is exact for any count below 10**12."""
+    exact = num.cast("decimal(20,0)") / den.cast("decimal(20,0)")
     return F.when(F.coalesce(den, F.lit(0)) == 0, F.lit(0.0)).otherwise(
         F.round(exact, places).cast("double"))
 
 
 def percent(num: Column, den: Column, places: int = 1) -> Column:
-    """``100 * num / den`` rounded half-up."""
-    exact = num.cast("decimal(38,0)") * 100 / den.cast("decimal(38,0)")
+    """``100 * num / den`` for counts, rounded half-up (see ``ratio``)."""
+    exact = (num.cast("decimal(20,0)") * 100).cast("decimal(22,0)") / den.cast("decimal(20,0)")
     return F.when(F.coalesce(den, F.lit(0)) == 0, F.lit(0.0)).otherwise(
         F.round(exact, places).cast("double"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL text for the same rules, used by the reference SQL of reports.
+# DuckDB divides decimals in floating point, so exact half-up quotients are
+# written in integer arithmetic.
+
+def sql_money_sum(col: str, places: int = 2) -> str:
+    return f"coalesce(round(sum(try_cast({col} AS DECIMAL(28,10))), {places}), 0)::DOUBLE"
+
+
+def sql_line_value(q: str = "quantity", price: str = "unit_price") -> str:
+    return f"({q}::DECIMAL(20,0) * try_cast({price} AS DECIMAL(18,8)))"
+
+
+def sql_half_up_div(num: str, den: str, places: int) -> str:
+    """Exact ``num / den`` rounded half-up (away from zero) for integers."""
+    scale = 10 ** places
+    n, d = f"({num})::HUGEINT", f"({den})::HUGEINT"
+    return (f"(CASE WHEN coalesce({d}, 0) = 0 THEN 0.0 ELSE sign({n}) * sign({d}) * "
+            f"((2 * abs({n}) * {scale} + abs({d})) // (2 * abs({d}))) / {float(scale)} END)::DOUBLE")
+
+
+def sql_ratio(num: str, den: str, places: int = 4) -> str:
+    return sql_half_up_div(num, den, places)
+
+
+def sql_percent(num: str, den: str, places: int = 1) -> str:
+    return sql_half_up_div(f"100 * ({num})", den, places)
+
+
+def sql_money_avg(col: str, places: int = 2) -> str:
+    """Exact mean of the non-null amounts rounded half-up; 0 when none."""
+    total = f"(sum(try_cast({col} AS DECIMAL(28,10))) * 10000000000)"
+    count = f"(count(try_cast({col} AS DECIMAL(28,10))) * 10000000000)"
+    return f"coalesce({sql_half_up_div(total, count, places)}, 0.0)"

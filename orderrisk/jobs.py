@@ -7,9 +7,12 @@ store a result write under the session's warehouse folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderrisk.plans import report
+from orderrisk.plans import insights, integrity, outcomes, quality, report, revenue, scoring
+from orderrisk.session import warehouse_root
 from orderrisk.sources.tables import read_tables
 
 
@@ -34,3 +37,243 @@ def top_risk_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 riskiest current orders with their current signal and line count."""
     t = read_tables(spark, data_dir, "shop_orders", "fraud_signals", "order_items")
     return report.top_risk_orders(t["shop_orders"], t["fraud_signals"], t["order_items"])
+
+
+ALL_TABLES = ("customers", "products", "shop_orders", "order_items", "fraud_signals", "chargebacks")
+
+
+def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    tables = read_tables(spark, data_dir, *names)
+    return [tables[n] for n in names]
+
+
+def _stored_location(spark: SparkSession, name: str) -> str:
+    return os.path.join(warehouse_root(spark), "orderrisk", name)
+
+
+# Rule-model insights ---------------------------------------------------------
+
+def risk_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal-order pairs per rule level with percentage, by severity."""
+    signals, orders = _t(spark, data_dir, "fraud_signals", "shop_orders")
+    return insights.risk_distribution(signals, orders)
+
+
+def high_risk_orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-HIGH order/signal/customer triples per customer."""
+    orders, signals, customers = _t(spark, data_dir, "shop_orders", "fraud_signals", "customers")
+    return insights.high_risk_orders_per_customer(orders, signals, customers)
+
+
+def top_high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the most rule-HIGH orders."""
+    orders, signals, customers = _t(spark, data_dir, "shop_orders", "fraud_signals", "customers")
+    return insights.top_high_risk_customers(orders, signals, customers)
+
+
+# Order-grain scoring ---------------------------------------------------------
+
+def order_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order under both models, stored partitioned by order month."""
+    orders, signals = _t(spark, data_dir, "shop_orders", "fraud_signals")
+    scores = scoring.order_risk_scores(orders, signals)
+    return scoring.store_order_risk_scores(spark, scores, _stored_location(spark, "order_risk_scores"))
+
+
+def weighted_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per weighted level, orders without signals as LOW."""
+    return scoring.weighted_risk_distribution(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def risk_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tab of weighted and rule levels of signalled orders."""
+    return scoring.risk_model_agreement(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def high_risk_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose current signal is rule-HIGH."""
+    return scoring.high_risk_orders(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def monthly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per month and weighted level."""
+    return scoring.monthly_risk_trend(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def revenue_at_risk_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per level under each model."""
+    return scoring.revenue_at_risk_by_level(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def risk_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-HIGH share and mean weighted score per payment method."""
+    return scoring.risk_by_payment_method(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def risk_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-HIGH counts and share per normalised customer country."""
+    return scoring.risk_by_customer_country(
+        *_t(spark, data_dir, "shop_orders", "fraud_signals", "customers"))
+
+
+def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buying customer: orders, revenue, risk counts, first/last order."""
+    return scoring.customer_risk_profile(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def category_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, orders and revenue per category, in total and in risky orders."""
+    return scoring.category_risk_exposure(
+        *_t(spark, data_dir, "order_items", "products", "shop_orders", "fraud_signals"))
+
+
+# Revenue ---------------------------------------------------------------------
+
+def revenue_by_status_and_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per status and payment method."""
+    return revenue.revenue_by_status_and_method(*_t(spark, data_dir, "shop_orders"))
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders, revenue, mean order value and distinct buyers."""
+    return revenue.daily_revenue(*_t(spark, data_dir, "shop_orders"))
+
+
+def order_total_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals implied by the lines."""
+    return revenue.order_total_rollup(*_t(spark, data_dir, "order_items"))
+
+
+def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose total is missing or disagrees with their lines."""
+    return revenue.order_total_reconciliation(*_t(spark, data_dir, "shop_orders", "order_items"))
+
+
+def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 products with the highest line revenue."""
+    return revenue.top_products_by_revenue(*_t(spark, data_dir, "order_items", "products"))
+
+
+def load_summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the six tables, total revenue and mean order value."""
+    return revenue.load_summary_metrics(*_t(spark, data_dir, "customers", "products", "shop_orders",
+                                            "order_items", "fraud_signals"))
+
+
+# Data quality ----------------------------------------------------------------
+
+def sku_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with a missing or malformed stock code."""
+    return quality.sku_consistency_check(*_t(spark, data_dir, "products"))
+
+
+def customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids with conflicting records."""
+    return quality.customer_conflicts(*_t(spark, data_dir, "customers"))
+
+
+def customer_current_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned current record per customer id."""
+    return quality.customer_current_record(*_t(spark, data_dir, "customers"))
+
+
+def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well signals cover orders."""
+    return quality.signal_coverage(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and signal rows that arrived more than a day late."""
+    return quality.late_arrivals(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def text_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded text values spelt several ways."""
+    return quality.text_variant_report(
+        read_tables(spark, data_dir, "shop_orders", "products", "customers", "fraud_signals"))
+
+
+def signal_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals with out-of-domain flags or scores."""
+    return quality.signal_domain_check(*_t(spark, data_dir, "fraud_signals"))
+
+
+def high_value_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals whose high-value flag disagrees with the order total."""
+    return quality.high_value_flag_audit(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes between successive order versions."""
+    return quality.order_status_transitions(*_t(spark, data_dir, "shop_orders"))
+
+
+def rescored_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose weighted level changed between first and latest signal."""
+    return quality.rescored_level_changes(*_t(spark, data_dir, "fraud_signals"))
+
+
+def order_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order versions, stored as a table bucketed by order_id."""
+    current = quality.order_dedup_latest(*_t(spark, data_dir, "shop_orders"))
+    from orderrisk.sources.store import save_keyed_table
+    return save_keyed_table(spark, current, "orders_current", "order_id",
+                            _stored_location(spark, "orders_current"))
+
+
+def signal_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current risk assessment per order id."""
+    return quality.signal_dedup_latest(*_t(spark, data_dir, "fraud_signals"))
+
+
+# Integrity -------------------------------------------------------------------
+
+def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in required columns of the five load tables."""
+    return integrity.not_null_check(read_tables(spark, data_dir, *ALL_TABLES[:5]))
+
+
+def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or null keys of the six keyed tables."""
+    return integrity.primary_key_check(read_tables(spark, data_dir, *ALL_TABLES))
+
+
+def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child values with no parent row."""
+    return integrity.foreign_key_check(read_tables(spark, data_dir, *ALL_TABLES))
+
+
+# Outcomes --------------------------------------------------------------------
+
+def chargeback_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud chargeback rate per level under each model."""
+    return outcomes.chargeback_rate_by_level(
+        *_t(spark, data_dir, "shop_orders", "fraud_signals", "chargebacks"))
+
+
+def rule_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-HIGH verdict against fraud outcomes."""
+    return outcomes.rule_model_confusion(
+        *_t(spark, data_dir, "shop_orders", "fraud_signals", "chargebacks"))
+
+
+def risk_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per band of the weighted score."""
+    return outcomes.risk_score_calibration(
+        *_t(spark, data_dir, "shop_orders", "fraud_signals", "chargebacks"))
+
+
+def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud share among the k riskiest orders."""
+    return outcomes.precision_at_k(*_t(spark, data_dir, "shop_orders", "fraud_signals", "chargebacks"))
+
+
+def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted-score cut-off with the best F1 against fraud chargebacks."""
+    return outcomes.threshold_calibration(
+        *_t(spark, data_dir, "shop_orders", "fraud_signals", "chargebacks"))
+
+
+def customer_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with confirmed-fraud orders."""
+    return outcomes.customer_fraud_history(*_t(spark, data_dir, "shop_orders", "chargebacks"))

@@ -36,7 +36,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
     Jobs cut long lineages with ``DataFrame.checkpoint()`` into this folder,
-    which must be on storage every executor can reach.
+    which must be on storage every executor can reach. When the session
+    names none (local runs and tests), a folder under the session's
+    warehouse is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,7 +46,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        configured = os.path.join(warehouse_root(spark), "orderrisk", "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
