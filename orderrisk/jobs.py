@@ -7,12 +7,16 @@ store a result write under the session's warehouse folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderrisk.plans import insights, integrity, outcomes, quality, report, revenue, scoring
-from orderrisk.session import warehouse_root
+from orderrisk.plans import (generation, insights, integrity, loading, outcomes, quality, report,
+                             revenue, scoring)
+from orderrisk.schema import LOAD_ORDER
+from orderrisk.session import new_run_dir, warehouse_root
+from orderrisk.sources import csv
 from orderrisk.sources.tables import read_tables
 
 
@@ -277,3 +281,82 @@ def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with confirmed-fraud orders."""
     return outcomes.customer_fraud_history(*_t(spark, data_dir, "shop_orders", "chargebacks"))
+
+
+# Loading ---------------------------------------------------------------------
+
+def schema_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with sign-up dates converted strictly, failures marked."""
+    return loading.schema_cast(*_t(spark, data_dir, "customers"))
+
+
+def audit_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit row marking a completed read of the five load tables."""
+    return loading.load_audit_record(spark, read_tables(spark, data_dir, *LOAD_ORDER))
+
+
+def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish passing rows, quarantine failing rows with their reasons."""
+    return loading.quarantine_load(spark, read_tables(spark, data_dir, *LOAD_ORDER),
+                                   _stored_location(spark, "quarantine_load"))
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write shop_orders as headered CSV and return the written data lines."""
+    orders = read_tables(spark, data_dir, "shop_orders")["shop_orders"]
+    target = _stored_location(spark, "csv_export/shop_orders.csv")
+    csv.write_csv(orders, target)
+    return csv.read_lines(spark, target, orders.columns)
+
+
+# Generation ------------------------------------------------------------------
+
+GENERATION_AS_OF = dt.datetime(2025, 12, 31, 12, 0, 0)
+GENERATION_SEED = 42
+
+
+def _sizes(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """Generated sizes matching the given tables' distinct keys."""
+    t = read_tables(spark, data_dir, "customers", "products", "shop_orders")
+    return {"n_customers": t["customers"].select("customer_id").distinct().count(),
+            "n_products": t["products"].select("product_id").distinct().count(),
+            "n_orders": t["shop_orders"].select("order_id").distinct().count()}
+
+
+def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many synthetic customers as the customers table holds ids."""
+    n = read_tables(spark, data_dir, "customers")["customers"].select("customer_id").distinct().count()
+    return generation.generate_customers(spark, n, GENERATION_SEED, GENERATION_AS_OF)
+
+
+def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many synthetic products as the catalogue holds."""
+    n = read_tables(spark, data_dir, "products")["products"].select("product_id").distinct().count()
+    return generation.generate_products(spark, n, GENERATION_SEED)
+
+
+def generate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic lines for as many orders as shop_orders holds."""
+    s = _sizes(spark, data_dir)
+    products = generation.generate_products(spark, s["n_products"], GENERATION_SEED)
+    return generation.generate_order_items(spark, products, s["n_orders"], GENERATION_SEED)
+
+
+def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic orders agreeing with their synthetic lines."""
+    return generation.generate_dataset(spark, GENERATION_SEED, GENERATION_AS_OF,
+                                       **_sizes(spark, data_dir))["orders"]
+
+
+def generate_fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One synthetic risk assessment per synthetic order."""
+    return generation.generate_dataset(spark, GENERATION_SEED, GENERATION_AS_OF,
+                                       **_sizes(spark, data_dir))["fraud_signals"]
+
+
+def synthetic_dataset_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate a synthetic data set the size of the given one, write it as
+    headered CSV, prove it passes the validated load, and report row counts."""
+    root = new_run_dir(spark, "synthetic_dataset")
+    return generation.write_dataset(spark, root, GENERATION_SEED, GENERATION_AS_OF,
+                                    **_sizes(spark, data_dir))

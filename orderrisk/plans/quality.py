@@ -180,9 +180,9 @@ def customer_current_record(customers: DataFrame) -> DataFrame:
            .agg(F.max_by("rec", "pos").alias("rec"), F.count(F.lit(1)).alias("n_records")))
     raw_date = F.trim(F.col("rec.signup_date"))
     signup = F.coalesce(
-        F.when(raw_date.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(raw_date, F.lit("yyyy-MM-dd"))),
-        F.when(raw_date.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(raw_date, F.lit("dd/MM/yyyy"))),
-        F.when(raw_date.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.try_to_date(raw_date, F.lit("yyyy/MM/dd"))))
+        F.when(raw_date.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(raw_date, "yyyy-MM-dd")),
+        F.when(raw_date.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(raw_date, "dd/MM/yyyy")),
+        F.when(raw_date.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.try_to_date(raw_date, "yyyy/MM/dd")))
     return cur.select(
         "customer_id",
         F.regexp_replace(F.trim("rec.full_name"), r"\s+", " ").alias("full_name"),
