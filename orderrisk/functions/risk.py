@@ -130,13 +130,17 @@ def weighted_at_least(threshold: str, p: str | Column = "payment_risk_score",
 
 def rule_high(p: str | Column = "payment_risk_score", h: str | Column = "high_value_flag",
               d: str | Column = "device_change_flag", model: RuleModel = RULE) -> Column:
-    """The rule model's HIGH test as a non-null boolean (null tests are false).
-
-    Written as a plain OR of column comparisons so that, over a scan, the
-    predicate is pushed to the Parquet reader.
-    """
+    """The rule model's HIGH test as a plain OR of comparisons (null when
+    every test is null, which a filter treats as false). Over a scan, this
+    shape is pushed down to the Parquet reader."""
     p, h, d = _col(p), _col(h), _col(d)
-    return F.coalesce((p >= F.lit(model.high_score_at)) | (d == 1) | (h == 1), F.lit(False))
+    return (p >= F.lit(model.high_score_at)) | (d == 1) | (h == 1)
+
+
+def rule_high_flag(p: str | Column = "payment_risk_score", h: str | Column = "high_value_flag",
+                   d: str | Column = "device_change_flag", model: RuleModel = RULE) -> Column:
+    """``rule_high`` as a non-null boolean column (a test on null is false)."""
+    return F.coalesce(rule_high(p, h, d, model), F.lit(False))
 
 
 def rule_level(p: str | Column = "payment_risk_score", h: str | Column = "high_value_flag",

@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderrisk.plans import (generation, insights, integrity, loading, outcomes, quality, report,
-                             revenue, scoring)
+from orderrisk.plans import (approx, batch, generation, insights, integrity, learning, loading,
+                             outcomes, quality, report, revenue, scoring)
 from orderrisk.schema import LOAD_ORDER
 from orderrisk.session import new_run_dir, warehouse_root
 from orderrisk.sources import csv
@@ -360,3 +360,51 @@ def synthetic_dataset_generation(spark: SparkSession, data_dir: str) -> DataFram
     root = new_run_dir(spark, "synthetic_dataset")
     return generation.write_dataset(spark, root, GENERATION_SEED, GENERATION_AS_OF,
                                     **_sizes(spark, data_dir))
+
+
+# Approximate views and sampling ----------------------------------------------
+
+def approx_distinct_customers_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per rule level."""
+    return approx.approx_distinct_customers_by_level(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of the weighted score."""
+    return approx.approx_score_quantiles(*_t(spark, data_dir, "fraud_signals"))
+
+
+def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with a large share of rule-HIGH orders."""
+    return approx.approx_heavy_customers(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded 1% sample of assessed orders within each rule level."""
+    return approx.stratified_order_sample(*_t(spark, data_dir, "shop_orders", "fraud_signals"))
+
+
+# Learning --------------------------------------------------------------------
+
+def fitted_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic-regression weights of the three signals against fraud."""
+    return learning.fitted_risk_weights(*_t(spark, data_dir, "shop_orders", "fraud_signals", "chargebacks"))
+
+
+def chargeback_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability for orders from October 2025, from a saved model
+    trained on earlier orders."""
+    orders, signals, items, chargebacks = _t(spark, data_dir, "shop_orders", "fraud_signals",
+                                             "order_items", "chargebacks")
+    model_path = os.path.join(new_run_dir(spark, "chargeback_classifier"), "model")
+    return learning.chargeback_classifier(spark, orders, signals, items, chargebacks, model_path)
+
+
+# The end-to-end batch ---------------------------------------------------------
+
+def nightly_fraud_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine-load the five tables, then build and store the fraud
+    report view, its top 25 and both insight reports from the published
+    rows; returns one row per stored output with its row count."""
+    return batch.nightly_fraud_batch(spark, read_tables(spark, data_dir, *LOAD_ORDER),
+                                     new_run_dir(spark, "nightly_fraud_batch"))

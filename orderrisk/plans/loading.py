@@ -272,3 +272,47 @@ def replace_table_content(spark: SparkSession, df: DataFrame, location: str) ->
     ready = df.checkpoint(eager=True)
     ready.write.mode("overwrite").parquet(location)
     return spark.read.parquet(location)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_SQL_ISO_DATE_OK = ("(regexp_full_match(signup_date, '\\d{4}-\\d{2}-\\d{2}') "
+                    "AND try_cast(signup_date AS DATE) IS NOT NULL)")
+
+SCHEMA_CAST_SQL = f"""
+SELECT customer_id, full_name, email,
+       CASE WHEN {_SQL_ISO_DATE_OK} THEN try_cast(signup_date AS DATE) END AS signup_date,
+       country, loyalty_tier, (signup_date IS NOT NULL AND NOT {_SQL_ISO_DATE_OK}) AS cast_failed
+FROM customers
+"""
+
+
+def _sql_reasons(table: str, fk: str) -> str:
+    spec = SPECS[table]
+    any_null = " OR ".join(f"{c} IS NULL" for c in spec.required)
+    bad_types = [f"isnan({c}) OR isinf({c})" for c in DOUBLE_COLUMNS[table]]
+    if table == "customers":
+        bad_types.append(f"(signup_date IS NOT NULL AND NOT {_SQL_ISO_DATE_OK})")
+    type_case = (f"CASE WHEN {' OR '.join(bad_types)} THEN 'type' END" if bad_types else "NULL")
+    return (f"list_sort(list_filter([{fk}, CASE WHEN {any_null} THEN 'not_null' END, "
+            f"CASE WHEN n > 1 THEN 'primary_key' END, {type_case}], lambda x: x IS NOT NULL))")
+
+
+def _sql_fk(table: str) -> str:
+    tests = [f"({col} IS NOT NULL AND {col} NOT IN (SELECT {pk} FROM {parent}_ok))"
+             for child, col, parent, pk in LOAD_REFERENCES if child == table]
+    return f"CASE WHEN {' OR '.join(tests)} THEN 'foreign_key' END" if tests else "NULL"
+
+
+QUARANTINE_LOAD_SQL = "WITH " + ",\n".join(
+    f"""{t}_n AS (SELECT *, count(*) OVER (PARTITION BY {SPECS[t].key}) AS n FROM {t}),
+{t}_r AS (SELECT *, {_sql_reasons(t, _sql_fk(t))} AS reasons FROM {t}_n),
+{t}_ok AS (SELECT DISTINCT {SPECS[t].key} FROM {t}_r WHERE len(reasons) = 0)"""
+    for t in LOAD_ORDER) + ",\nq AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {SPECS[t].key}::VARCHAR AS key, reasons FROM {t}_r "
+    f"WHERE len(reasons) > 0" for t in LOAD_ORDER) + """)
+SELECT table_name, key, list_sort(list_distinct(flatten(list(reasons)))) AS reasons,
+       count(*)::BIGINT AS n_rows
+FROM q GROUP BY table_name, key
+"""

@@ -29,7 +29,7 @@ def chargeback_rate_by_level(orders: DataFrame, signals: DataFrame, chargebacks:
 def rule_model_confusion(orders: DataFrame, signals: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Signalled orders per (rule-HIGH verdict, fraud outcome)."""
     both = C.with_fraud_label(C.orders_with_signal(orders, signals), chargebacks)
-    return (both.select(R.rule_high().alias("predicted_high"), "fraud")
+    return (both.select(R.rule_high_flag().alias("predicted_high"), "fraud")
             .groupBy("predicted_high", "fraud").agg(F.count(F.lit(1)).alias("n_orders")))
 
 

@@ -100,7 +100,7 @@ def revenue_at_risk_by_level(orders: DataFrame, signals: DataFrame) -> DataFrame
 def risk_by_payment_method(orders: DataFrame, signals: DataFrame) -> DataFrame:
     """Share of rule-HIGH orders and mean weighted score per payment method."""
     both = C.orders_with_signal(orders, signals, ("payment_method",))
-    return (both.select("payment_method", R.rule_high().alias("high"),
+    return (both.select("payment_method", R.rule_high_flag().alias("high"),
                         R.fraud_risk_score().alias("score"))
             .groupBy("payment_method")
             .agg(F.count(F.lit(1)).alias("n_orders"),
@@ -117,7 +117,7 @@ def risk_by_customer_country(orders: DataFrame, signals: DataFrame,
     counts once under each distinct country of its customer's records, or
     under a null country when there is none."""
     both = C.orders_with_signal(orders, signals, ("customer_id",)).select(
-        "order_id", "customer_id", R.rule_high().alias("high"))
+        "order_id", "customer_id", R.rule_high_flag().alias("high"))
     countries = (customers.select("customer_id", normalized("country").alias("country"))
                  .where(F.col("country").isNotNull()).distinct())
     return (both.join(countries, "customer_id", "left")
@@ -133,7 +133,7 @@ def customer_risk_profile(orders: DataFrame, signals: DataFrame) -> DataFrame:
                                            ("customer_id", "order_date", "order_total"))
     return (scored.where(F.col("customer_id").isNotNull())
             .select("customer_id", "order_date", "order_total",
-                    R.rule_high().alias("high"),
+                    R.rule_high_flag().alias("high"),
                     (R.weighted_level() == R.CRITICAL).alias("critical"))
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("n_orders"),
