@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from orderrisk.operators.integrity import union_all
 from orderrisk.schema import AUDIT_LOG, FOREIGN_KEYS, LOAD_ORDER, SPECS
 from orderrisk.session import checkpoint_dir
+from orderrisk.functions.text import ntz_literal, utc_now
 from orderrisk.sources.csv import scan_csv
 
 LOAD_ACTION = "load_dataset"
@@ -62,7 +63,7 @@ def audit_row(spark: SparkSession, files: list[str], action: str = LOAD_ACTION,
               at: dt.datetime | None = None) -> DataFrame:
     """The single audit row of a load: id 1, action, UTC time without zone
     (the session clock unless ``at`` is given) and the files in load order."""
-    when = F.lit(at).cast("timestamp_ntz") if at else F.localtimestamp()
+    when = ntz_literal(at) if at else utc_now()
     return spark.range(1, 2).select(
         F.col("id"), F.lit(action).alias("action"), when.alias("timestamp"),
         F.lit("Loaded CSVs: " + ", ".join(files)).alias("detail"))
@@ -77,7 +78,7 @@ def load_audit_record(spark: SparkSession, tables: Mapping[str, DataFrame]) -> D
     files = [f"{t}.csv" for t in LOAD_ORDER]
     return done.where(F.col("tables") == len(LOAD_ORDER)).select(
         F.lit(1).cast("long").alias("id"), F.lit(LOAD_ACTION).alias("action"),
-        F.localtimestamp().alias("timestamp"),
+        utc_now().alias("timestamp"),
         F.lit("Loaded CSVs: " + ", ".join(files)).alias("detail"))
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from orderrisk.functions import risk as R
 from orderrisk.operators.merge import (BUCKET, bucket_of, merge_latest, overwrite_buckets, read_keyed,
                                        touched, write_keyed)
+from orderrisk.functions.text import ntz_literal
 from orderrisk.plans import common as C
 from orderrisk.schema import CHARGEBACKS, FRAUD_SIGNALS, SHOP_ORDERS
 from orderrisk.session import checkpoint_dir
@@ -183,7 +184,7 @@ def daily_order_counts(spark: SparkSession, orders_source: str, root: str, laten
             return
         window_end = F.col("window_start") + F.expr("INTERVAL 1 DAYS")
         closed = (spark.read.parquet(pairs_path)
-                  .where(window_end + F.expr(f"INTERVAL {lateness_days} DAYS") < F.lit(latest))
+                  .where(window_end + F.expr(f"INTERVAL {lateness_days} DAYS") < ntz_literal(latest))
                   .groupBy("window_start").agg(F.count_if("on_time").alias("n_orders")))
         try:
             already = spark.read.parquet(closed_path).select("window_start")
