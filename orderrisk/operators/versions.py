@@ -17,6 +17,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+                T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def latest_rows(df: DataFrame, key: str = "order_id", ts: str = "ingested_at",
@@ -25,10 +30,19 @@ def latest_rows(df: DataFrame, key: str = "order_id", ts: str = "ingested_at",
 
     ``columns`` limits the carried columns (the key is always kept; ``ts`` is
     kept when listed). Column pruning before the aggregation keeps the
-    shuffle narrow.
+    shuffle narrow. When every carried column is fixed-width, each is taken
+    with its own ``max_by`` so Spark runs a hash aggregation; rows tied on
+    (key, ts) are exact copies, so the columns still come from one row.
+    Otherwise one ``max_by`` over a struct keeps the row together (a sort
+    aggregation, since strings have no fixed-width buffer).
     """
     wanted = [c for c in (columns if columns is not None else df.columns) if c != key]
     carried = wanted if ts in wanted else wanted + [ts]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(isinstance(types[c], _FIXED_WIDTH) for c in carried):
+        aggs = [F.max_by(F.col(c), F.col(ts)).alias(c) if c != ts else F.max(F.col(ts)).alias(ts)
+                for c in carried]
+        return df.groupBy(key).agg(*aggs).select(key, *wanted)
     picked = F.max_by(F.struct(*[F.col(c) for c in carried]), F.col(ts)).alias("_latest")
     out = df.groupBy(key).agg(picked)
     return out.select(key, *[F.col(f"_latest.{c}").alias(c) for c in wanted])
