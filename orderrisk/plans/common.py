@@ -39,10 +39,11 @@ def orders_with_optional_signal(orders: DataFrame, signals: DataFrame,
                                 order_columns: Sequence[str] = ()) -> DataFrame:
     """Every distinct order, with its current signal columns when it has one
     and ``has_signal`` telling which."""
-    sig = current_signals(signals).withColumn("has_signal", F.lit(True))
+    sig = current_signals(signals).select("*", F.lit(True).alias("_signalled"))
     base = current_orders(orders, order_columns) if order_columns else order_ids(orders)
-    return (base.join(sig, "order_id", "left")
-            .withColumn("has_signal", F.coalesce(F.col("has_signal"), F.lit(False))))
+    joined = base.join(sig, "order_id", "left")
+    return joined.select(*[c for c in joined.columns if c != "_signalled"],
+                         F.col("_signalled").isNotNull().alias("has_signal"))
 
 
 def fraud_orders(chargebacks: DataFrame) -> DataFrame:
@@ -56,9 +57,10 @@ def fraud_orders(chargebacks: DataFrame) -> DataFrame:
 
 def with_fraud_label(orders: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Adds the boolean ``fraud`` label to a frame keyed by order_id."""
-    fr = fraud_orders(chargebacks).select("order_id", "fraud")
-    return (orders.join(fr, "order_id", "left")
-            .withColumn("fraud", F.coalesce(F.col("fraud"), F.lit(False))))
+    fr = fraud_orders(chargebacks).select("order_id", F.col("fraud").alias("_fraud"))
+    joined = orders.join(fr, "order_id", "left")
+    return joined.select(*[c for c in joined.columns if c != "_fraud"],
+                         F.col("_fraud").isNotNull().alias("fraud"))
 
 
 # ---------------------------------------------------------------------------

@@ -36,7 +36,7 @@ def rule_model_confusion(orders: DataFrame, signals: DataFrame, chargebacks: Dat
 def _assessed_scores(orders: DataFrame, signals: DataFrame, chargebacks: DataFrame,
                      order_columns=()) -> DataFrame:
     both = C.orders_with_signal(orders, signals, order_columns)
-    return C.with_fraud_label(both, chargebacks).withColumn("fraud_risk_score", R.fraud_risk_score())
+    return C.with_fraud_label(both, chargebacks).select("*", R.fraud_risk_score().alias("fraud_risk_score"))
 
 
 def risk_score_calibration(orders: DataFrame, signals: DataFrame, chargebacks: DataFrame) -> DataFrame:

@@ -28,10 +28,10 @@ def order_risk_scores(orders: DataFrame, signals: DataFrame) -> DataFrame:
     current signal; the rule level is null for orders without a signal."""
     scored = C.orders_with_optional_signal(
         orders, signals, ("customer_id", "order_date", "order_total", "order_status"))
-    return (scored.withColumn("fraud_risk_score", R.fraud_risk_score())
-            .withColumn("weighted_level", R.weighted_level())
-            .withColumn("rule_level", F.when(F.col("has_signal"), R.rule_level()))
-            .select(*SCORE_COLUMNS))
+    return scored.select("order_id", "customer_id", "order_date", "order_total", "order_status",
+                         "has_signal", R.fraud_risk_score().alias("fraud_risk_score"),
+                         R.weighted_level().alias("weighted_level"),
+                         F.when(F.col("has_signal"), R.rule_level()).alias("rule_level"))
 
 
 def store_order_risk_scores(spark: SparkSession, scores: DataFrame, location: str) -> DataFrame:

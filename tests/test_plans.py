@@ -8,6 +8,8 @@ import os
 import pytest
 
 from orderrisk import jobs
+from orderrisk.plans import report
+from orderrisk.sources.tables import read_tables
 
 
 def _plan(df) -> str:
@@ -27,10 +29,17 @@ def test_no_python_or_cartesian_operators(spark, data_root, name):
         assert bad not in plan, (name, bad)
 
 
-@pytest.mark.parametrize("name", ["top_risk_orders", "top_high_risk_customers"])
-def test_top_k_is_take_ordered(spark, data_root, name):
-    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
-    assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
+def _spark_plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_top_k_is_take_ordered(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    t = read_tables(spark, d, "shop_orders", "fraud_signals", "customers")
+    ranking = report.riskiest_first(report.current_scored_orders(t["shop_orders"], t["fraud_signals"]), 25)
+    assert "TakeOrderedAndProject" in _spark_plan(ranking)
+    assert "TakeOrderedAndProject" in _spark_plan(jobs.top_high_risk_customers(spark, d))
+    assert "TakeOrderedAndProject" in _spark_plan(jobs.top_risk_report(spark, d))
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
