@@ -66,16 +66,19 @@ def _dec(value: str) -> Column:
     return F.lit(Decimal(value))
 
 
+# Scores at or beyond this magnitude do not fit the exact decimal type.
+SCORE_LIMIT = 1e16
+
+
 def score_above_all(p: str | Column = "payment_risk_score") -> Column:
     """True when the score is NaN or too large for the exact decimal (e.g. +inf)."""
     p = _col(p)
-    return F.isnan(p) | (p.try_cast(SCORE_DECIMAL).isNull() & p.isNotNull() & (p > 0))
+    return F.isnan(p) | (p >= F.lit(SCORE_LIMIT))
 
 
 def score_below_all(p: str | Column = "payment_risk_score") -> Column:
     """True when the score is -inf or too negative for the exact decimal."""
-    p = _col(p)
-    return p.try_cast(SCORE_DECIMAL).isNull() & p.isNotNull() & (p < 0)
+    return _col(p) <= F.lit(-SCORE_LIMIT)
 
 
 def weighted_raw(p: str | Column = "payment_risk_score", h: str | Column = "high_value_flag",
@@ -183,14 +186,18 @@ def sql_raw(p: str = "payment_risk_score", h: str = "high_value_flag",
 
 
 def sql_above_all(p: str = "payment_risk_score") -> str:
-    return f"(isnan({p}) OR {p} = 'infinity'::DOUBLE)"
+    return f"(isnan({p}) OR {p} >= 1e16)"
+
+
+def sql_below_all(p: str = "payment_risk_score") -> str:
+    return f"({p} <= -1e16)"
 
 
 def sql_score(p: str = "payment_risk_score", h: str = "high_value_flag",
               d: str = "device_change_flag") -> str:
     raw = sql_raw(p, h, d)
     return (f"(CASE WHEN {sql_above_all(p)} THEN 1.0::DOUBLE"
-            f" WHEN {p} = '-infinity'::DOUBLE THEN {p}"
+            f" WHEN {sql_below_all(p)} THEN {p} + 0.25 * coalesce({h}, 0) + 0.15 * coalesce({d}, 0)"
             f" WHEN {raw} > 1.0 THEN 1.0::DOUBLE ELSE round({raw}, 4)::DOUBLE END)")
 
 
@@ -198,7 +205,7 @@ def sql_weighted_level(p: str = "payment_risk_score", h: str = "high_value_flag"
                        d: str = "device_change_flag") -> str:
     raw = sql_raw(p, h, d)
     return (f"(CASE WHEN {sql_above_all(p)} THEN 'CRITICAL'"
-            f" WHEN {p} = '-infinity'::DOUBLE THEN 'LOW'"
+            f" WHEN {sql_below_all(p)} THEN 'LOW'"
             f" WHEN {raw} >= 0.85 THEN 'CRITICAL' WHEN {raw} >= 0.60 THEN 'HIGH'"
             f" WHEN {raw} >= 0.35 THEN 'MEDIUM' ELSE 'LOW' END)")
 

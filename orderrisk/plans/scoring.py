@@ -263,7 +263,7 @@ lines AS (SELECT DISTINCT ON (item_id) * FROM order_items
           WHERE order_id IN (SELECT order_id FROM shop_orders)),
 high AS (SELECT order_id,
                 (CASE WHEN {R.sql_above_all()} THEN true
-                      WHEN payment_risk_score = '-infinity'::DOUBLE THEN false
+                      WHEN {R.sql_below_all()} THEN false
                       ELSE {R.sql_raw()} >= 0.60 END) AS high
          FROM cur_signals),
 x AS (SELECT upper(trim(p.category)) AS category, l.order_id, {M.sql_line_value('l.quantity', 'l.unit_price')} AS value,
