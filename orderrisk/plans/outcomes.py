@@ -166,7 +166,7 @@ t AS (SELECT i FROM range(0, 101) r(i)),
 c AS (SELECT t.i, count(*) FILTER (WHERE lab.score >= t.i / 100.0 AND fraud) AS tp,
              count(*) FILTER (WHERE lab.score >= t.i / 100.0 AND NOT fraud) AS fp,
              count(*) FILTER (WHERE NOT (lab.score >= t.i / 100.0) AND fraud) AS fn
-      FROM t, lab GROUP BY t.i)
+      FROM t LEFT JOIN lab ON true GROUP BY t.i)
 SELECT (i / 100.0)::DOUBLE AS threshold, {M.sql_ratio('tp', 'tp + fp', 4)} AS precision,
        {M.sql_ratio('tp', 'tp + fn', 4)} AS recall, {M.sql_ratio('2 * tp', '2 * tp + fp + fn', 4)} AS f1
 FROM c ORDER BY (CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END) DESC, i ASC LIMIT 1

@@ -37,9 +37,10 @@ def order_risk_scores(orders: DataFrame, signals: DataFrame) -> DataFrame:
 def store_order_risk_scores(spark: SparkSession, scores: DataFrame, location: str) -> DataFrame:
     """Write the scores partitioned by month of order date, replacing any
     earlier content of ``location``, and return the stored table."""
-    (scores.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-     .write.mode("overwrite").partitionBy("order_month").parquet(location))
-    return spark.read.parquet(location).select(*SCORE_COLUMNS)
+    stored = scores.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    stored.write.mode("overwrite").partitionBy("order_month").parquet(location)
+    # Read with the known schema: an empty result leaves no files to infer it from.
+    return spark.read.schema(stored.schema).parquet(location).select(*SCORE_COLUMNS)
 
 
 def weighted_risk_distribution(orders: DataFrame, signals: DataFrame) -> DataFrame:

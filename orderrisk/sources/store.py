@@ -1,10 +1,7 @@
-"""Stored tables: keyed (bucketed) tables and whole-table replacement."""
+"""Stored tables keyed (bucketed) by a column."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,20 +14,3 @@ def save_keyed_table(spark: SparkSession, df: DataFrame, name: str, key: str, lo
     (df.write.mode("overwrite").bucketBy(n, key).sortBy(key)
      .option("path", location).saveAsTable(name))
     return spark.table(name)
-
-
-def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
-    """Replace the whole content of table ``name`` in one step.
-
-    The new content is written to a fresh version folder under ``root``;
-    only when that write has committed does the catalog table switch to it,
-    a single metadata change. Readers of the table therefore see the old or
-    the new version, never a mix, and a failed write leaves the old version
-    in place. Earlier version folders are left for the storage retention
-    policy to expire."""
-    version = os.path.join(root, f"v-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(version)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{version}'")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
