@@ -66,6 +66,33 @@ def _dec(value: str) -> Column:
     return F.lit(Decimal(value))
 
 
+def _names(*cols) -> bool:
+    return all(isinstance(c, str) for c in cols)
+
+
+# The same expressions as Spark SQL text, used when the inputs are plain
+# column names: one expression string is one call into the JVM, where the
+# Column API needs one per node (a large share of planning time).
+
+def _x_above(p: str) -> str:
+    return f"(isnan({p}) OR {p} >= 1.0E16)"
+
+
+def _x_below(p: str) -> str:
+    return f"({p} <= -1.0E16)"
+
+
+def _x_raw(p: str, h: str, d: str, m: "WeightedModel") -> str:
+    return (f"(coalesce(try_cast({p} AS {SCORE_DECIMAL}), 0BD)"
+            f" + CAST(coalesce({h}, 0) AS DECIMAL(20,0)) * {m.high_value_weight}BD"
+            f" + CAST(coalesce({d}, 0) AS DECIMAL(20,0)) * {m.device_change_weight}BD)")
+
+
+def _x_raw_double(p: str, h: str, d: str, m: "WeightedModel") -> str:
+    return (f"({p} + coalesce({h}, 0) * {float(m.high_value_weight)}D"
+            f" + coalesce({d}, 0) * {float(m.device_change_weight)}D)")
+
+
 # Scores at or beyond this magnitude do not fit the exact decimal type.
 SCORE_LIMIT = 1e16
 
@@ -84,6 +111,8 @@ def score_below_all(p: str | Column = "payment_risk_score") -> Column:
 def weighted_raw(p: str | Column = "payment_risk_score", h: str | Column = "high_value_flag",
                  d: str | Column = "device_change_flag", model: WeightedModel = WEIGHTED) -> Column:
     """The exact decimal weighted sum; null when ``p`` is not a finite decimal."""
+    if _names(p, h, d):
+        return F.expr(_x_raw(p, h, d, model))
     p, h, d = _col(p), _col(h), _col(d)
     p_dec = F.coalesce(p.try_cast(SCORE_DECIMAL), _dec("0"))
     return (p_dec
@@ -99,6 +128,13 @@ def _raw_double(p: Column, h: Column, d: Column, model: WeightedModel) -> Column
 def fraud_risk_score(p: str | Column = "payment_risk_score", h: str | Column = "high_value_flag",
                      d: str | Column = "device_change_flag", model: WeightedModel = WEIGHTED) -> Column:
     """1.0 when raw exceeds the cap (NaN included), else raw rounded half-up."""
+    if _names(p, h, d):
+        raw = _x_raw(p, h, d, model)
+        return F.expr(
+            f"CASE WHEN {_x_above(p)} THEN {float(model.cap)}D"
+            f" WHEN {_x_below(p)} THEN {_x_raw_double(p, h, d, model)}"
+            f" WHEN {raw} > {model.cap}BD THEN {float(model.cap)}D"
+            f" ELSE CAST(round({raw}, {model.places}) AS DOUBLE) END")
     p, h, d = _col(p), _col(h), _col(d)
     raw = weighted_raw(p, h, d, model)
     return (F.when(score_above_all(p), F.lit(float(model.cap)))
@@ -110,6 +146,13 @@ def fraud_risk_score(p: str | Column = "payment_risk_score", h: str | Column = "
 def weighted_level(p: str | Column = "payment_risk_score", h: str | Column = "high_value_flag",
                    d: str | Column = "device_change_flag", model: WeightedModel = WEIGHTED) -> Column:
     """CRITICAL / HIGH / MEDIUM / LOW from the unrounded, uncapped raw sum."""
+    if _names(p, h, d):
+        raw = _x_raw(p, h, d, model)
+        return F.expr(
+            f"CASE WHEN {_x_above(p)} THEN '{CRITICAL}' WHEN {_x_below(p)} THEN '{LOW}'"
+            f" WHEN {raw} >= {model.critical_at}BD THEN '{CRITICAL}'"
+            f" WHEN {raw} >= {model.high_at}BD THEN '{HIGH}'"
+            f" WHEN {raw} >= {model.medium_at}BD THEN '{MEDIUM}' ELSE '{LOW}' END")
     p, h, d = _col(p), _col(h), _col(d)
     raw = weighted_raw(p, h, d, model)
     return (F.when(score_above_all(p), F.lit(CRITICAL))
@@ -124,6 +167,9 @@ def weighted_at_least(threshold: str, p: str | Column = "payment_risk_score",
                       h: str | Column = "high_value_flag", d: str | Column = "device_change_flag",
                       model: WeightedModel = WEIGHTED) -> Column:
     """True when raw >= threshold (exact), NaN counting above every number."""
+    if _names(p, h, d):
+        return F.expr(f"CASE WHEN {_x_above(p)} THEN true WHEN {_x_below(p)} THEN false"
+                      f" ELSE {_x_raw(p, h, d, model)} >= {threshold}BD END")
     p, h, d = _col(p), _col(h), _col(d)
     raw = weighted_raw(p, h, d, model)
     return (F.when(score_above_all(p), F.lit(True))
@@ -136,6 +182,8 @@ def rule_high(p: str | Column = "payment_risk_score", h: str | Column = "high_va
     """The rule model's HIGH test as a plain OR of comparisons (null when
     every test is null, which a filter treats as false). Over a scan, this
     shape is pushed down to the Parquet reader."""
+    if _names(p, h, d):
+        return F.expr(f"({p} >= {model.high_score_at}D OR {d} = 1 OR {h} = 1)")
     p, h, d = _col(p), _col(h), _col(d)
     return (p >= F.lit(model.high_score_at)) | (d == 1) | (h == 1)
 
@@ -149,6 +197,11 @@ def rule_high_flag(p: str | Column = "payment_risk_score", h: str | Column = "hi
 def rule_level(p: str | Column = "payment_risk_score", h: str | Column = "high_value_flag",
                d: str | Column = "device_change_flag", model: RuleModel = RULE) -> Column:
     """HIGH / MEDIUM / LOW under the rule model; the first matching test wins."""
+    if _names(p, h, d):
+        return F.expr(
+            f"CASE WHEN ({p} >= {model.high_score_at}D OR {d} = 1 OR {h} = 1) THEN '{HIGH}'"
+            f" WHEN {p} >= {model.medium_from}D AND {p} <= {model.medium_to}D THEN '{MEDIUM}'"
+            f" ELSE '{LOW}' END")
     p = _col(p)
     return (F.when(rule_high(p, h, d, model), F.lit(HIGH))
             .when((p >= F.lit(model.medium_from)) & (p <= F.lit(model.medium_to)), F.lit(MEDIUM))

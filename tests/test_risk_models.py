@@ -89,3 +89,23 @@ def test_money_rounds_half_up_exactly(spark):
     assert row["s"] == 3.81 and row["a"] == 1.27
     assert spark.createDataFrame([(1, 16)], "a long, b long").select(
         M.percent(F.col("a"), F.col("b"), 1).alias("p")).first()["p"] == 6.3
+
+
+def test_column_arguments_give_the_same_results(spark):
+    """The models accept Column arguments as well as column names; both
+    forms must agree on every case and on the grid."""
+    rows = [c[:3] for c in CASES] + [(p / 100, h, d) for p in range(-5, 106) for h in (0, 1, 2, None)
+                                     for d in (0, 1, None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    cols = [F.col(c) for c in ("payment_risk_score", "high_value_flag", "device_change_flag")]
+    out = df.select(
+        R.fraud_risk_score().alias("s1"), R.fraud_risk_score(*cols).alias("s2"),
+        R.weighted_level().alias("w1"), R.weighted_level(*cols).alias("w2"),
+        R.rule_level().alias("r1"), R.rule_level(*cols).alias("r2"),
+        R.rule_high_flag().alias("h1"), R.rule_high_flag(*cols).alias("h2"),
+        R.weighted_at_least("0.60").alias("a1"), R.weighted_at_least("0.60", *cols).alias("a2"),
+        R.weighted_raw().cast("string").alias("x1"), R.weighted_raw(*cols).cast("string").alias("x2"),
+    ).collect()
+    for r in out:
+        assert (r["s1"] == r["s2"] or (r["s1"] != r["s1"] and r["s2"] != r["s2"]))
+        assert (r["w1"], r["r1"], r["h1"], r["a1"], r["x1"]) == (r["w2"], r["r2"], r["h2"], r["a2"], r["x2"])
