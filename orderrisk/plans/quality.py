@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,14 +167,19 @@ def customer_current_record(customers: DataFrame) -> DataFrame:
     """One current record per customer id, cleaned for use as a dimension.
 
     The export marks no version order, so the record appearing last in the
-    export (greatest file modification time, then file, then row position)
-    is taken as current. Text is trimmed, emails lower-cased, tiers
+    export (greatest file modification time, then file, then row position;
+    for a frame not read from files, its row order) is taken as current. Text is trimmed, emails lower-cased, tiers
     title-cased and sign-up dates parsed from the ISO, day-first and
     slash-ISO spellings (invalid dates become null). ``n_records`` counts
     the rows the customer had.
     """
-    pos = F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"),
-                   F.col("_metadata.row_index"))
+    try:
+        customers.select("_metadata.row_index")
+        pos = F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"),
+                       F.col("_metadata.row_index"))
+    except AnalysisException:
+        # Not read from files: the frame's own row order stands in.
+        pos = F.struct(F.monotonically_increasing_id())
     rec = F.struct(*[F.col(c) for c in customers.columns if c != "customer_id"])
     cur = (customers.select("customer_id", rec.alias("rec"), pos.alias("pos"))
            .groupBy("customer_id")
