@@ -14,7 +14,8 @@ so a stopped job resumes where it left off, and writes idempotently:
 * ``daily_order_counts``: distinct (day, order, on-time) pairs per
   micro-batch into a day-partitioned table; days emit once closed.
 * ``high_risk_alerts``: the earliest rule-HIGH signal per order, appended
-  once; orders already alerted are never alerted again.
+  once into order-id buckets; orders already alerted are never alerted
+  again.
 * ``enrich_chargebacks``: stream-static join of chargebacks with current
   order totals and weighted levels.
 
@@ -182,16 +183,19 @@ def daily_order_counts(spark: SparkSession, orders_source: str, root: str, laten
         latest = batch.agg(F.max("ingested_at")).first()[0]
         if latest is None:
             return
-        window_end = F.col("window_start") + F.expr("INTERVAL 1 DAYS")
-        closed = (spark.read.parquet(pairs_path)
-                  .where(window_end + F.expr(f"INTERVAL {lateness_days} DAYS") < ntz_literal(latest))
-                  .groupBy("window_start").agg(F.count_if("on_time").alias("n_orders")))
+        # Days whose allowance ended by the latest arrival, and not emitted
+        # yet: a range of the day partitions, so only those are read.
+        close_before = ntz_literal(latest) - F.expr(f"INTERVAL {1 + lateness_days} DAYS")
         try:
-            already = spark.read.parquet(closed_path).select("window_start")
-            closed = closed.join(already, "window_start", "left_anti")
+            emitted_upto = spark.read.parquet(closed_path).agg(F.max("window_start")).first()[0]
         except Exception:
-            pass
-        closed.withColumn("emitted_batch", F.lit(batch_id)).write.mode("append").parquet(closed_path)
+            emitted_upto = None
+        pairs_now = spark.read.parquet(pairs_path).where(F.col("window_start") < close_before)
+        if emitted_upto is not None:
+            pairs_now = pairs_now.where(F.col("window_start") > ntz_literal(emitted_upto))
+        (pairs_now.groupBy("window_start").agg(F.count_if("on_time").alias("n_orders"))
+         .withColumn("emitted_batch", F.lit(batch_id))
+         .write.mode("append").parquet(closed_path))
 
     _run(_stream(spark, SHOP_ORDERS, orders_source, files_per_trigger).writeStream
          .foreachBatch(on_batch), f"{root}/_checkpoints/orders")
@@ -212,26 +216,35 @@ def day_counts(pairs: DataFrame) -> DataFrame:
 ALERT_COLUMNS = ("order_id", "alert_at", "payment_risk_score", "device_change_flag", "high_value_flag")
 
 
-def high_risk_alerts(spark: SparkSession, signals_source: str, root: str,
+def high_risk_alerts(spark: SparkSession, signals_source: str, root: str, buckets: int = 64,
                      files_per_trigger: int | None = None) -> DataFrame:
-    """One alert per order, from its first rule-HIGH signal; never repeated."""
+    """One alert per order, from its first rule-HIGH signal; never repeated.
+
+    Alerts are stored in order-id buckets; a micro-batch reads only the
+    buckets its orders fall in to skip orders already alerted, and appends
+    the new alerts to those buckets. Replaying a batch finds its alerts
+    already present and appends nothing."""
     alerts = f"{root}/alerts"
+    alert_schema = (spark.createDataFrame([], FRAUD_SIGNALS)
+                    .select("order_id", F.col("ingested_at").alias("alert_at"),
+                            "payment_risk_score", "device_change_flag", "high_value_flag").schema)
+    _ensure_keyed(spark, alerts, alert_schema, "order_id", buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         first = (batch.where(R.rule_high())
                  .groupBy("order_id")
                  .agg(F.min_by(F.struct("ingested_at", *R.SIGNAL_COLUMNS), "ingested_at").alias("r"))
                  .select("order_id", F.col("r.ingested_at").alias("alert_at"),
-                         "r.payment_risk_score", "r.device_change_flag", "r.high_value_flag"))
-        try:
-            first = first.join(spark.read.parquet(alerts).select("order_id"), "order_id", "left_anti")
-        except Exception:
-            pass
-        first.select(*ALERT_COLUMNS).write.mode("append").parquet(alerts)
+                         "r.payment_risk_score", "r.device_change_flag", "r.high_value_flag")
+                 .withColumn(BUCKET, bucket_of("order_id", buckets)))
+        hit = first.select(BUCKET).distinct()
+        known = touched(spark, alerts, hit, alert_schema).select("order_id")
+        (first.join(known, "order_id", "left_anti").select(*ALERT_COLUMNS, BUCKET)
+         .write.mode("append").partitionBy(BUCKET).parquet(alerts))
 
     _run(_stream(spark, FRAUD_SIGNALS, signals_source, files_per_trigger).writeStream
          .foreachBatch(on_batch), f"{root}/_checkpoints/signals")
-    return spark.read.parquet(alerts)
+    return read_keyed(spark, alerts, alert_schema).select(*ALERT_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -247,11 +260,16 @@ def enrich_chargebacks(spark: SparkSession, chargebacks_source: str, orders: Dat
     signal counts as LOW). The static side is materialised once, not
     recomputed for every micro-batch."""
     checkpoint_dir(spark)
-    totals = C.current_orders(orders, ("order_total",)).checkpoint(eager=True)
-    levels = (C.current_signals(signals)
-              .select("order_id", R.weighted_level().alias("weighted_level")).checkpoint(eager=True))
+    # Hash-partitioned and sorted by order id once, so each micro-batch
+    # shuffles only its own chargebacks to meet the static side.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    static = (C.current_orders(orders, ("order_total",))
+              .join(C.current_signals(signals).select(
+                  "order_id", R.weighted_level().alias("weighted_level")), "order_id", "full")
+              .repartition(n, "order_id").sortWithinPartitions("order_id")
+              .checkpoint(eager=True))
     stream = _stream(spark, CHARGEBACKS, chargebacks_source, files_per_trigger)
-    enriched = (stream.join(totals, "order_id", "left").join(levels, "order_id", "left")
+    enriched = (stream.join(static, "order_id", "left")
                 .select("chargeback_id", "order_id", "reported_at", "reason_code",
                         R.is_fraud_reason().alias("is_fraud"), "order_total",
                         F.coalesce(F.col("weighted_level"), F.lit(R.LOW)).alias("weighted_level")))
