@@ -278,6 +278,12 @@ def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         *_t(spark, data_dir, "shop_orders", "fraud_signals", "chargebacks"))
 
 
+def country_mismatch_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate by IP/billing country match of signalled orders."""
+    return outcomes.country_mismatch_fraud_rate(
+        *_t(spark, data_dir, "shop_orders", "fraud_signals", "chargebacks"))
+
+
 def customer_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with confirmed-fraud orders."""
     return outcomes.customer_fraud_history(*_t(spark, data_dir, "shop_orders", "chargebacks"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderrisk.functions import money as M
 from orderrisk.functions import risk as R
+from orderrisk.functions.text import normalized
 from orderrisk.operators.topk import riskiest
 from orderrisk.plans import common as C
 from orderrisk.plans.scoring import _per_model
@@ -119,6 +120,22 @@ def customer_fraud_history(orders: DataFrame, chargebacks: DataFrame) -> DataFra
                     "last_fraud_reported_at"))
 
 
+def country_mismatch_fraud_rate(orders: DataFrame, signals: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """Fraud chargeback rate of signalled orders by whether the buyer's IP
+    country differs from the billing country (compared trimmed and
+    upper-cased; unknown when either is missing). Neither risk model uses
+    this signal; the report shows whether it should."""
+    sig = C.current_signals(signals, ("ip_country", "billing_country"))
+    both = C.with_fraud_label(C.order_ids(orders).join(sig, "order_id", "inner"), chargebacks)
+    ip, bill = normalized("ip_country"), normalized("billing_country")
+    mismatch = F.when(ip.isNull() | bill.isNull(), F.lit("unknown")).when(
+        ip == bill, F.lit("same")).otherwise(F.lit("different"))
+    return (both.select(mismatch.alias("country_match"), "fraud")
+            .groupBy("country_match")
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count_if("fraud").alias("n_fraud"))
+            .withColumn("fraud_rate", M.ratio(F.col("n_fraud"), F.col("n_orders"), 4)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -180,3 +197,16 @@ SELECT o.customer_id, count(*)::BIGINT AS n_orders, count(fo.order_id)::BIGINT A
 FROM cur_orders o LEFT JOIN fraud_orders fo ON o.order_id = fo.order_id
 WHERE o.customer_id IS NOT NULL GROUP BY o.customer_id HAVING count(fo.order_id) > 0
 """
+
+COUNTRY_MISMATCH_FRAUD_RATE_SQL = f"""
+WITH {C.SQL_CURRENT_SIGNALS}, {C.SQL_FRAUD_ORDERS},
+x AS (SELECT CASE WHEN s.ip_country IS NULL OR s.billing_country IS NULL THEN 'unknown'
+                  WHEN upper(trim(s.ip_country)) = upper(trim(s.billing_country)) THEN 'same'
+                  ELSE 'different' END AS country_match,
+             fo.order_id IS NOT NULL AS fraud
+      FROM cur_signals s JOIN (SELECT DISTINCT order_id FROM shop_orders) o ON s.order_id = o.order_id
+      LEFT JOIN fraud_orders fo ON s.order_id = fo.order_id)
+SELECT country_match, count(*)::BIGINT AS n_orders, count(*) FILTER (WHERE fraud)::BIGINT AS n_fraud,
+       {M.sql_ratio('count(*) FILTER (WHERE fraud)', 'count(*)', 4)} AS fraud_rate
+FROM x GROUP BY country_match
+"""
