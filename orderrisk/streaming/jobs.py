@@ -176,9 +176,11 @@ def daily_order_counts(spark: SparkSession, orders_source: str, root: str, laten
             merged = stored.unionByName(pairs)
         except Exception:
             merged = pairs
-        merged = merged.groupBy("window_start", "order_id").agg(F.max("on_time").alias("on_time"))
-        checkpoint_dir(spark)
-        (merged.checkpoint(eager=True).write.mode("overwrite")
+        merged = (merged.groupBy("window_start", "order_id").agg(F.max("on_time").alias("on_time"))
+                  .repartition("window_start"))
+        # Dynamic overwrite swaps the touched days in at commit, after the
+        # old files were read.
+        (merged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("window_start").parquet(pairs_path))
         latest = batch.agg(F.max("ingested_at")).first()[0]
         if latest is None:
@@ -240,7 +242,7 @@ def high_risk_alerts(spark: SparkSession, signals_source: str, root: str, bucket
         hit = first.select(BUCKET).distinct()
         known = touched(spark, alerts, hit, alert_schema).select("order_id")
         (first.join(known, "order_id", "left_anti").select(*ALERT_COLUMNS, BUCKET)
-         .write.mode("append").partitionBy(BUCKET).parquet(alerts))
+         .repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(alerts))
 
     _run(_stream(spark, FRAUD_SIGNALS, signals_source, files_per_trigger).writeStream
          .foreachBatch(on_batch), f"{root}/_checkpoints/signals")
