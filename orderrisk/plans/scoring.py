@@ -9,8 +9,6 @@ expanded into one row per model so both come out of a single aggregation.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -171,11 +169,6 @@ def category_risk_exposure(items: DataFrame, products: DataFrame, orders: DataFr
                  M.money_sum(F.when(F.col("high"), F.col("value"))).alias("high_revenue")))
 
 
-def default_scores_location(spark: SparkSession) -> str:
-    from orderrisk.session import warehouse_root
-    return os.path.join(warehouse_root(spark), "orderrisk", "order_risk_scores")
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
