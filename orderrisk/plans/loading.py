@@ -22,6 +22,7 @@ import os
 import uuid
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,7 +238,9 @@ def quarantine_load(spark: SparkSession, tables: Mapping[str, DataFrame], target
     accepted: dict[str, DataFrame] = {}
     counts = []
     for table in LOAD_ORDER:
-        checked = _row_reasons(table, tables[table], accepted)
+        # Both writes below read the checked rows; keep them for the second
+        # (lost partitions are recomputed from lineage).
+        checked = _row_reasons(table, tables[table], accepted).persist(StorageLevel.MEMORY_AND_DISK)
         ok = checked.where(F.size("_reasons") == 0).drop("_reasons")
         bad = checked.where(F.size("_reasons") > 0).select(
             F.lit(table).alias("table_name"), F.col(SPECS[table].key).cast("string").alias("key"),
@@ -245,6 +248,7 @@ def quarantine_load(spark: SparkSession, tables: Mapping[str, DataFrame], target
             F.to_json(F.struct(*SPECS[table].columns)).alias("row"))
         ok.write.mode("overwrite").parquet(os.path.join(published, table))
         bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"table_name={table}"))
+        checked.unpersist()
         accepted[table] = spark.read.parquet(os.path.join(published, table))
         counts.append(f"{table}: accepted={accepted[table].count()}, "
                       f"quarantined={spark.read.parquet(os.path.join(quarantine, f'table_name={table}')).count()}")
