@@ -201,7 +201,9 @@ def daily_order_counts(spark: SparkSession, orders_source: str, root: str, laten
 
     _run(_stream(spark, SHOP_ORDERS, orders_source, files_per_trigger).writeStream
          .foreachBatch(on_batch), f"{root}/_checkpoints/orders")
-    return day_counts(spark.read.parquet(pairs_path))
+    # Read with the known schema: with no input rows there are no files.
+    return day_counts(spark.read.schema("order_id long, on_time boolean, window_start timestamp_ntz")
+                      .parquet(pairs_path))
 
 
 def day_counts(pairs: DataFrame) -> DataFrame:
