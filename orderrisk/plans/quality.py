@@ -90,11 +90,16 @@ TEXT_COLUMNS = (
 def text_variant_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Raw values of coded text columns that share a normalised form with
     another raw value in the same column, with their row counts."""
-    parts = [tables[t].where(F.col(c).isNotNull())
-             .groupBy(F.col(c).alias("raw_value")).agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                     "raw_value", normalized("raw_value").alias("normalized"), "n_rows")
-             for t, c in TEXT_COLUMNS]
+    parts = []
+    for table in dict.fromkeys(t for t, _ in TEXT_COLUMNS):
+        cols = [c for t, c in TEXT_COLUMNS if t == table]
+        # One scan per table: its coded columns unpivoted into (column, value).
+        pairs = ", ".join(f"'{c}', {c}" for c in cols)
+        unpivoted = tables[table].selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, raw_value)")
+        parts.append(unpivoted.where(F.col("raw_value").isNotNull())
+                     .groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("n_rows"))
+                     .select(F.lit(table).alias("table_name"), "column_name", "raw_value",
+                             normalized("raw_value").alias("normalized"), "n_rows"))
     values = reduce(DataFrame.unionByName, parts)
     # Windows run over the handful of spellings of one normalised value.
     spellings = F.count(F.lit(1)).over(Window.partitionBy("table_name", "column_name", "normalized"))
