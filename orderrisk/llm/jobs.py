@@ -7,12 +7,17 @@ reads the whole table it is about.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderrisk.llm.common import crc_fold
+from orderrisk.llm.decontamination import find_benchmark_items
+from orderrisk.llm.line_templates import drop_recurring_lines
+from orderrisk.llm.sentencepieces import PieceModel, encode_documents
 from orderrisk.llm.simhash import near_duplicate_groups
-from orderrisk.llm.toxicity import fit_toxicity, labelled_sample, toxicity_scores
+from orderrisk.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, toxicity_scores
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,12 +37,36 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 TOXICITY_FOLDS, TOXICITY_HELD_OUT, TOXICITY_SAMPLE = 5, 0, 12_000
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learned from the labels of documents outside the held-out fold."""
+    labels = _read(spark, data_dir, "labels").where(crc_fold("doc_id", TOXICITY_FOLDS) != TOXICITY_HELD_OUT)
+    return fit_toxicity(labelled_sample(_read(spark, data_dir, "documents"), labels, "toxic", TOXICITY_SAMPLE))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score and verdict, learned from the labels of
-    documents outside the held-out fold."""
-    docs = _read(spark, data_dir, "documents")
+    """Every document's toxicity score and verdict."""
     held_out = crc_fold("doc_id", TOXICITY_FOLDS) == TOXICITY_HELD_OUT
-    labels = _read(spark, data_dir, "labels").where(~held_out)
-    model = fit_toxicity(labelled_sample(docs, labels, "toxic", TOXICITY_SAMPLE))
-    return toxicity_scores(docs, model).select(
+    scores = toxicity_scores(_read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def recurring_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_recurring_lines(_read(spark, data_dir, "documents"), dropped_col="n_dropped").select(
+        "doc_id", "n_dropped", "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item whose text the document holds."""
+    return find_benchmark_items(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def default_piece_model() -> PieceModel:
+    """The public 32,000-piece vocabulary in the folder TOKENIZER_DIR names."""
+    return PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(_read(spark, data_dir, "documents"), default_piece_model())
