@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -53,3 +54,29 @@ def crc_fold(id_col: str | Column, folds: int) -> Column:
     """Which of ``folds`` parts an id belongs to: CRC-32 of its decimal text."""
     col = F.col(id_col) if isinstance(id_col, str) else id_col
     return F.crc32(col.cast("string").cast("binary")) % folds
+
+
+def best_cut(seen: list[tuple[float, int]]) -> tuple[float, float]:
+    """(cut, slope) to tell label 1 from label 0 by a value that is higher for 1.
+
+    The cut is where fewest are misjudged, in the middle of the widest such
+    gap. The slope makes certainty grow with the distance between the typical
+    values of both sides. Without two different values nothing gets label 1.
+    """
+    seen = sorted(seen)
+    wrong = sum(1 - label for _, label in seen)  # with the cut below all
+    options = []
+    for (value, label), (above, _) in zip(seen, seen[1:]):
+        wrong += 2 * label - 1
+        if above > value:
+            options.append((wrong, value - above, value + (above - value) / 2))
+    if not options:
+        return math.inf, 1.0
+    cut = min(options)[2]
+    below, over = ([v for v, _ in seen if (v > cut) == side] for side in (False, True))
+    return cut, 6 / max(over[len(over) // 2] - below[len(below) // 2], 1e-9)
+
+
+def squash(x: float) -> float:
+    """The logistic function, safe for any number."""
+    return 1 / (1 + math.exp(-x)) if x > -700 else 0.0

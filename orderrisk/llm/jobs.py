@@ -12,12 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderrisk.llm.common import crc_fold
+from orderrisk.llm.common import crc_fold, hold
 from orderrisk.llm.decontamination import find_benchmark_items
+from orderrisk.llm.licenses import find_licenses, notices
 from orderrisk.llm.line_templates import drop_recurring_lines
+from orderrisk.llm.partial_matching import score_texts
+from orderrisk.llm.quality import fit_quality, quality_scores, quality_statistics
 from orderrisk.llm.sentencepieces import PieceModel, encode_documents
 from orderrisk.llm.simhash import near_duplicate_groups
 from orderrisk.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, toxicity_scores
+from orderrisk.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from orderrisk.llm.vector_search import top_inner_products
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,3 +75,42 @@ def default_piece_model() -> PieceModel:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     return encode_documents(_read(spark, data_dir, "documents"), default_piece_model())
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of four fifths of the
+    corpus, beside that of plain word counts."""
+    held_out = crc_fold("doc_id", 5) == 1
+    scores = score_texts(_read(spark, data_dir, "documents"), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, learned from the labels of
+    three quarters of the documents."""
+    held_out = crc_fold("doc_id", 4) == 2
+    statistics = hold(quality_statistics(_read(spark, data_dir, "documents")))
+    model = fit_quality(statistics, _read(spark, data_dir, "labels").where(~held_out), threshold=0.7)
+    return quality_scores(statistics, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the highest inner products."""
+    return top_inner_products(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+URL_RULES = [UrlRule(BLOCK, "net"), UrlRule(ALLOW, "example.net", "/en/"),
+             UrlRule(BLOCK, "example.com", "/de/"), UrlRule(ALLOW, "org", "/fr/")]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by model."""
+    return filter_urls(_read(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in a document."""
+    return find_licenses(_read(spark, data_dir, "documents"), notices(spark))

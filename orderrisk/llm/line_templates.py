@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,12 +36,12 @@ def _signed_hash(data: bytes) -> int:
 
 def line_path(line: bytes, leading: int) -> tuple[int, int, int, bytes]:
     """(words, leaf, exact, marks) of one line: how many words it has, hashes
-    of its leaf and of all its words, and two bytes for each word to compare
-    it with others. Case doesn't count."""
+    of its leaf and of all its words, and a byte for each word to compare it
+    with others. Case doesn't count."""
     words = line.lower().split()
     if DIGIT.search(line):
         words = [FIELD if DIGIT.search(w) else w for w in words]
-    marks = array("H", [zlib.crc32(w) & 0xFFFF for w in words]).tobytes()
+    marks = bytes([zlib.crc32(w) & 0xFF for w in words])
     leaf = b"%d %s" % (len(words), b" ".join(words[:leading]))
     return len(words), _signed_hash(leaf), _signed_hash(b" ".join(words)), marks
 
@@ -76,16 +75,19 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, leading: int) -> DataFra
 
 def _templates(lines: DataFrame, likeness: float) -> DataFrame:
     """(leaf, exact, template) of lines that share a leaf's example."""
-    kinds = hold(lines.groupBy("leaf", "exact").agg(F.min("marks").alias("marks")))
-    # The example is the line with the smallest hash; leaves with one kind of line need none.
-    examples = (kinds.groupBy("leaf").agg(F.min(F.struct("exact", "marks")).alias("example"), F.count("*").alias("n"))
-                .where(F.col("n") > 1)
+    # Leaves with one kind of line need no example.
+    varied = (lines.groupBy("leaf").agg(F.min("exact").alias("low"), F.max("exact").alias("high"))
+              .where(F.col("low") != F.col("high")).select((F.col("leaf") + F.lit(0)).alias("leaf")))
+    kinds = hold(lines.select("leaf", "exact", "marks").join(varied, "leaf", "left_semi")
+                 .groupBy("leaf", "exact").agg(F.min("marks").alias("marks")))
+    # The example is the line with the smallest hash.
+    examples = (kinds.groupBy("leaf").agg(F.min(F.struct("exact", "marks")).alias("example"))
                 .select((F.col("leaf") + F.lit(0)).alias("leaf"), F.col("example.exact").alias("template"),
                         F.col("example.marks").alias("example")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = [np.mean(np.frombuffer(a, "<u2") == np.frombuffer(b, "<u2")) >= likeness
+            same = [np.mean(np.frombuffer(a, "u1") == np.frombuffer(b, "u1")) >= likeness
                     for a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())]
             yield batch.filter(pa.array(same, pa.bool_())).select([0, 1, 2])
 
