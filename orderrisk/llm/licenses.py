@@ -1,10 +1,11 @@
 """Licence notices in texts, by the Dice coefficient over word bigrams.
 
 Every line and every paragraph of a text is normalised and compared with the
-licence templates that its size allows: two sets of a and b bigrams reach a
-coefficient t only if neither is larger than (2 - t) / t times the other. The
-templates are listed under every size that may match them, so a plain join
-on the size finds them. All of it is DataFrame expressions.
+licence templates that its size allows: texts of a and b bigrams, repeats
+included, reach a coefficient t only if neither has more than (2 - t) / t
+times the other's. Counting words is enough to rule out most passages. The
+templates are listed under every size that may match them, so a plain join on
+the size finds them. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -48,11 +49,21 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _bigrams(words: Column) -> Column:
-    """The different pairs of neighbouring words; a single word counts as a pair."""
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.when(F.size(words) < 2, words).otherwise(F.slice(pairs, 1, F.size(words) - 1)))
+def _size(words: Column) -> Column:
+    """How many bigrams words have; a single word counts as one."""
+    return F.when(F.size(words) == 1, 1).otherwise(F.size(words) - 1)
+
+
+def _pairs(words: Column) -> Column:
+    """Neighbouring words, joined."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    return F.slice(pairs, 1, _size(words))
+
+
+def _bigrams(pairs: Column) -> Column:
+    """Pairs with their number among equal pairs, so that what two arrays share counts repeats."""
+    return F.transform(pairs, lambda p, i: F.concat_ws(
+        " ", p, F.size(F.filter(F.slice(pairs, 1, i + 1), lambda q: q == p))))
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -66,24 +77,31 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     repeated rows are found as often as they come.
     """
     known = (templates.select("license", _words(F.col("template")).alias("words"))
-             .select("license", _bigrams(F.col("words")).alias("known"),
-                     F.when(F.size("words") > max_template_words,
-                            F.raise_error(F.lit("a licence template is too long"))).alias("checked"))
-             .where((F.size("known") > 0) & F.col("checked").isNull()).select("license", "known").distinct())
+             .select("license", "words", F.when(F.size("words") > max_template_words, F.raise_error(
+                 F.lit("a licence template is too long"))).alias("checked"))
+             .where((F.size("words") > 0) & F.col("checked").isNull())
+             .select("license", _pairs(F.col("words")).alias("pairs"))
+             .select("license", "pairs", _bigrams(F.col("pairs")).alias("known")).distinct())
     ratio = (2 - likeness) / likeness
     size = F.size("known")
     by_size = known.select("license", "known", F.explode(F.sequence(
         F.ceil(size / ratio - 1e-9).cast("int"), F.floor(size * ratio + 1e-9).cast("int"))).alias("size"))
-    longest = known.agg(F.max(size)).first()[0] or 0
-    most = math.floor(longest * ratio + 1e-9)
+    largest, listed = known.agg(F.max(size), F.array_distinct(F.flatten(F.collect_list("pairs")))).first()
+    most = math.floor((largest or 0) * ratio + 1e-9)
 
     text = F.col(text_col)
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")))
+    split = F.transform(F.concat(F.split(text, "\n"), paragraphs),
+                        lambda p: F.struct(p.alias("passage"), _words(p).alias("words")))
     passages = (docs.where(text.isNotNull())
                 .select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                        F.posexplode(F.concat(F.split(text, "\n"), paragraphs)).alias("at", "passage"))
-                .withColumn("bigrams", _bigrams(_words(F.col("passage"))))
-                .withColumn("size", F.size("bigrams")).where(F.col("size").between(1, most)))
+                        F.posexplode(split).alias("at", "found"))
+                .where((F.size("found.words") > 0) & (_size(F.col("found.words")) <= most))
+                # Nothing is like a template without a pair of neighbours from one.
+                .where(F.arrays_overlap(_pairs(F.col("found.words")), F.array(*map(F.lit, listed)).cast("array<string>")))
+                .select("row", "id", "at", "found.passage", _size(F.col("found.words")).alias("size"),
+                        _pairs(F.col("found.words")).alias("pairs"))
+                .withColumn("bigrams", _bigrams(F.col("pairs"))))
     common = F.size(F.array_intersect("bigrams", "known"))
     scored = (passages.join(F.broadcast(by_size), "size")
               .withColumn("score", 2 * common / (F.col("size") + F.size("known"))).where(F.col("score") >= likeness))

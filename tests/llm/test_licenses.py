@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from orderrisk.llm.licenses import NOTICES, find_licenses, notices
 
@@ -18,7 +19,7 @@ TEXTS = [
 
 def bigrams(text):
     words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
-    return set(zip(words, words[1:])) or set(words)
+    return Counter(zip(words, words[1:])) or Counter(words)
 
 
 def test_equals_all_comparisons(spark):
@@ -27,7 +28,7 @@ def test_equals_all_comparisons(spark):
         passages = (text or "").split("\n") + [p for p in re.split(r"\n\s*\n", text or "") if "\n" in p.strip()]
         for passage in passages:
             a = bigrams(passage)
-            scores = [(-2 * len(a & b) / (len(a) + len(b)), name) for name, t in NOTICES for b in [bigrams(t)]]
+            scores = [(-2 * (a & b).total() / (a.total() + b.total()), name) for name, t in NOTICES for b in [bigrams(t)]]
             if a and -min(scores)[0] >= 0.8:
                 want.add((i, passage, min(scores)[1], round(-min(scores)[0], 9)))
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, license string")
