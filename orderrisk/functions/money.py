@@ -11,21 +11,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_DECIMAL = "decimal(28,10)"
-PRICE_DECIMAL = "decimal(18,8)"
+PRICE_DECIMAL = "decimal(27,8)"
+QUANTITY_DECIMAL = "decimal(10,0)"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _exact(c: str | Column, kind: str) -> Column:
+    """A double as a decimal; null if it is null, NaN or infinite. A finite
+    amount too large for the type raises an error instead of getting lost."""
+    amount = _col(c).cast("double")
+    return F.when(~F.isnan(amount) & (F.abs(amount) < float("inf")), amount.cast(kind))
+
+
 def as_money(c: str | Column) -> Column:
     """A double amount as an exact decimal (its shortest decimal form)."""
-    return _col(c).try_cast(MONEY_DECIMAL)
+    return _exact(c, MONEY_DECIMAL)
 
 
 def line_value(quantity: str | Column = "quantity", unit_price: str | Column = "unit_price") -> Column:
     """Exact ``quantity * unit_price``; null when the price is null."""
-    return _col(quantity).cast("decimal(20,0)") * _col(unit_price).try_cast(PRICE_DECIMAL)
+    return _col(quantity).cast(QUANTITY_DECIMAL) * _exact(unit_price, PRICE_DECIMAL)
 
 
 def round_money(c: Column, places: int = 2) -> Column:

@@ -30,8 +30,10 @@ FRAUD_REASONS = ("fraud_card_not_present", "account_takeover", "stolen_card")
 # Level names, highest first.
 CRITICAL, HIGH, MEDIUM, LOW = "CRITICAL", "HIGH", "MEDIUM", "LOW"
 
-# Exact decimal type of the payment score; 16 integer digits, 12 places.
-SCORE_DECIMAL = "decimal(28,12)"
+# Exact decimal types: a score has 17 places, as many as a double near a band
+# edge can need, so rounding never lifts it over the edge.
+SCORE_DECIMAL = "decimal(34,17)"
+FLAG_DECIMAL = "decimal(15,0)"
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,8 @@ def _x_below(p: str) -> str:
 
 def _x_raw(p: str, h: str, d: str, m: "WeightedModel") -> str:
     return (f"(coalesce(try_cast({p} AS {SCORE_DECIMAL}), 0BD)"
-            f" + CAST(coalesce({h}, 0) AS DECIMAL(20,0)) * {m.high_value_weight}BD"
-            f" + CAST(coalesce({d}, 0) AS DECIMAL(20,0)) * {m.device_change_weight}BD)")
+            f" + CAST(coalesce({h}, 0) AS {FLAG_DECIMAL}) * {m.high_value_weight}BD"
+            f" + CAST(coalesce({d}, 0) AS {FLAG_DECIMAL}) * {m.device_change_weight}BD)")
 
 
 def _x_raw_double(p: str, h: str, d: str, m: "WeightedModel") -> str:
@@ -116,8 +118,8 @@ def weighted_raw(p: str | Column = "payment_risk_score", h: str | Column = "high
     p, h, d = _col(p), _col(h), _col(d)
     p_dec = F.coalesce(p.try_cast(SCORE_DECIMAL), _dec("0"))
     return (p_dec
-            + F.coalesce(h, F.lit(0)).cast("decimal(20,0)") * _dec(model.high_value_weight)
-            + F.coalesce(d, F.lit(0)).cast("decimal(20,0)") * _dec(model.device_change_weight))
+            + F.coalesce(h, F.lit(0)).cast(FLAG_DECIMAL) * _dec(model.high_value_weight)
+            + F.coalesce(d, F.lit(0)).cast(FLAG_DECIMAL) * _dec(model.device_change_weight))
 
 
 def _raw_double(p: Column, h: Column, d: Column, model: WeightedModel) -> Column:

@@ -410,7 +410,7 @@ def chargeback_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_fraud_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine-load the five tables, then build and store the fraud
-    report view, its top 25 and both insight reports from the published
-    rows; returns one row per stored output with its row count."""
+    report view, its top 25 and both insight reports from the current
+    records; returns one row per stored output with its row count."""
     return batch.nightly_fraud_batch(spark, read_tables(spark, data_dir, *LOAD_ORDER),
                                      new_run_dir(spark, "nightly_fraud_batch"))

@@ -138,8 +138,9 @@ def load_violations(typed: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(df.select(F.col("_key_text").alias("key"), F.explode("_problems").alias("p"))
                      .groupBy("p.rule", "p.column_name", "key").agg(F.count(F.lit(1)).alias("n_rows"))
                      .select(F.lit(table).alias("table_name"), "rule", "column_name", "key", "n_rows"))
-        parts.append(df.where(F.col("_key_text").isNotNull())
-                     .groupBy(F.col("_key_text").alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
+        # By value, not by text: 1 and 01 are the same key.
+        parts.append(df.where(F.col(key).isNotNull())
+                     .groupBy(F.col(key).cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
                      .where(F.col("n_rows") > 1)
                      .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
                              F.lit(key).alias("column_name"), "key", "n_rows"))

@@ -80,8 +80,9 @@ def threshold_calibration(orders: DataFrame, signals: DataFrame, chargebacks: Da
     bucket for scores below 0), and the per-threshold counts are running
     sums over that bounded histogram."""
     s = _assessed_scores(orders, signals, chargebacks)
-    step = F.floor(F.col("fraud_risk_score").cast("decimal(20,4)") * 100).cast("int")
-    bucket = F.greatest(F.least(step, F.lit(100)), F.lit(-1))
+    # Clamped first, so that no score is too large for what follows.
+    score = F.greatest(F.least(F.col("fraud_risk_score"), F.lit(1.0)), F.lit(-0.01))
+    bucket = F.floor(score.cast("decimal(20,4)") * 100).cast("int")
     hist = (s.select(bucket.alias("b"), "fraud").groupBy("b")
             .agg(F.count_if("fraud").alias("pos"), F.count_if(~F.col("fraud")).alias("neg")))
     spark = s.sparkSession

@@ -56,7 +56,7 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
               .withColumn("n_lines", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long"))
               .withColumn("line_dec", F.coalesce(F.col("line_dec"), F.lit(0).cast("decimal(38,2)")))
               .withColumn("total_dec", M.as_money("order_total")))
-    return (joined.where(F.col("order_total").isNull()
+    return (joined.where(F.col("total_dec").isNull()  # missing, NaN or infinite
                          | (F.round(F.col("total_dec"), 2) != F.col("line_dec")))
             .select("order_id", "order_total",
                     F.col("line_dec").cast("double").alias("line_total"),

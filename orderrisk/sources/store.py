@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was stored there yet.
+
+    Any other failure to read is raised: it must not pass for an absent table,
+    which the caller would then create anew over the stored rows."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def save_keyed_table(spark: SparkSession, df: DataFrame, name: str, key: str, location: str,
                      buckets: int | None = None) -> DataFrame:
     """Store ``df`` as catalog table ``name`` at ``location``, bucketed and

@@ -36,6 +36,7 @@ from orderrisk.functions.text import ntz_literal
 from orderrisk.plans import common as C
 from orderrisk.schema import CHARGEBACKS, FRAUD_SIGNALS, SHOP_ORDERS
 from orderrisk.session import checkpoint_dir
+from orderrisk.sources.store import stored_rows
 
 
 def _stream(spark: SparkSession, schema, source: str, files_per_trigger: int | None) -> DataFrame:
@@ -54,9 +55,7 @@ def _run(writer, checkpoint: str) -> None:
 
 def _ensure_keyed(spark: SparkSession, path: str, schema, key: str, buckets: int) -> None:
     """Create an empty keyed table at ``path`` on first use."""
-    try:
-        spark.read.parquet(path)
-    except Exception:
+    if stored_rows(spark, path) is None:
         write_keyed(spark.createDataFrame([], schema), path, key, buckets)
 
 
@@ -171,11 +170,9 @@ def daily_order_counts(spark: SparkSession, orders_source: str, root: str, laten
             .alias("on_time"), "ingested_at")
         pairs = rows.groupBy("window_start", "order_id").agg(F.max("on_time").alias("on_time"))
         days = pairs.select("window_start").distinct()
-        try:
-            stored = spark.read.parquet(pairs_path).join(F.broadcast(days), "window_start", "left_semi")
-            merged = stored.unionByName(pairs)
-        except Exception:
-            merged = pairs
+        stored = stored_rows(spark, pairs_path)
+        merged = pairs if stored is None else stored.join(
+            F.broadcast(days), "window_start", "left_semi").unionByName(pairs)
         merged = (merged.groupBy("window_start", "order_id").agg(F.max("on_time").alias("on_time"))
                   .repartition("window_start"))
         # Dynamic overwrite swaps the touched days in at commit, after the
@@ -188,10 +185,8 @@ def daily_order_counts(spark: SparkSession, orders_source: str, root: str, laten
         # Days whose allowance ended by the latest arrival, and not emitted
         # yet: a range of the day partitions, so only those are read.
         close_before = ntz_literal(latest) - F.expr(f"INTERVAL {1 + lateness_days} DAYS")
-        try:
-            emitted_upto = spark.read.parquet(closed_path).agg(F.max("window_start")).first()[0]
-        except Exception:
-            emitted_upto = None
+        closed = stored_rows(spark, closed_path)
+        emitted_upto = None if closed is None else closed.agg(F.max("window_start")).first()[0]
         pairs_now = spark.read.parquet(pairs_path).where(F.col("window_start") < close_before)
         if emitted_upto is not None:
             pairs_now = pairs_now.where(F.col("window_start") > ntz_literal(emitted_upto))

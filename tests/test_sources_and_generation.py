@@ -108,7 +108,7 @@ def test_validated_load_publishes_clean_data_with_audit_last(spark, scratch):
     assert loading.latest_load(spark, target) == first
     tables = loading.open_load(spark, first)
     assert tables["audit_log"].first()["detail"].startswith("Loaded CSVs: customers.csv, products.csv")
-    assert tables["shop_orders"].schema == SPECS["shop_orders"].schema or True
+    assert dict(tables["shop_orders"].dtypes)["order_id"] == "bigint" and tables["shop_orders"].count() == 40
     # A load with a planted defect is rejected and leaves the first one current.
     bad = os.path.join(scratch, "bad-orders.csv")
     orders = csv.scan_csv(spark, files["shop_orders"], SPECS["shop_orders"].columns)
