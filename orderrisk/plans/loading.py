@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 
 from orderrisk.operators.integrity import union_all
 from orderrisk.schema import AUDIT_LOG, FOREIGN_KEYS, LOAD_ORDER, SPECS
-from orderrisk.session import checkpoint_dir
 from orderrisk.functions.text import ntz_literal, utc_now
 from orderrisk.sources.csv import scan_csv
 
@@ -171,7 +170,7 @@ def validated_load(spark: SparkSession, files: Mapping[str, str], target_root: s
     load_dir = os.path.join(target_root, "loads", f"load-{uuid.uuid4().hex}")
     for t in LOAD_ORDER:
         typed[t].drop("_key_text", "_problems").write.mode("errorifexists").parquet(
-            os.path.join(load_dir, t))
+            os.path.join(load_dir, f"{t}.parquet"))
     audit_row(spark, [os.path.basename(os.path.normpath(files[t])) for t in LOAD_ORDER]) \
         .write.mode("errorifexists").parquet(os.path.join(load_dir, "audit_log"))
     return violations, load_dir
@@ -192,7 +191,10 @@ def latest_load(spark: SparkSession, target_root: str) -> str | None:
 
 
 def open_load(spark: SparkSession, load_dir: str) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(os.path.join(load_dir, t)) for t in LOAD_ORDER + ("audit_log",)}
+    """The load's tables and audit row. Reports take ``load_dir`` as their
+    data folder."""
+    return {**{t: spark.read.parquet(os.path.join(load_dir, f"{t}.parquet")) for t in LOAD_ORDER},
+            "audit_log": spark.read.parquet(os.path.join(load_dir, "audit_log"))}
 
 
 # ---------------------------------------------------------------------------
@@ -262,24 +264,6 @@ def quarantine_load(spark: SparkSession, tables: Mapping[str, DataFrame], target
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-# ---------------------------------------------------------------------------
-# Whole-table replacement.
-
-def replace_table_content(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
-    """Replace everything at ``location`` with ``df`` and return the table
-    read back from it.
-
-    The new content is first computed in full and materialised with
-    ``checkpoint()`` in the shared checkpoint folder; only then does Spark's
-    overwrite replace the files at the location. A failure while computing
-    the new content therefore leaves the old content untouched, and the
-    overwrite removes every earlier file, so nothing of it is left over."""
-    checkpoint_dir(spark)
-    ready = df.checkpoint(eager=True)
-    ready.write.mode("overwrite").parquet(location)
-    return spark.read.parquet(location)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

@@ -3,7 +3,8 @@
 Reading binds columns by header name: the header of every file must name
 exactly the expected columns (in any order, each once), otherwise the read
 fails rather than silently binding by position. Fields are read as text;
-an empty field, quoted or not, is null, and nothing is trimmed.
+an empty field, quoted or not, is null, and nothing is trimmed. CRLF within a
+quoted field is read as LF.
 
 Writing formats each line with Spark expressions: nulls as empty fields,
 text quoted only when it holds a comma, quote, line break or surrounding
@@ -65,10 +66,17 @@ def _quote_text(v: Column) -> Column:
 
 
 def _double_text(v: Column) -> Column:
-    java = v.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(v.try_cast("decimal(38,15)").cast("string"),
-                                              "0+$", ""), r"\.$", ".0")
-    return F.when(java.contains("E") & plain.isNotNull(), plain).otherwise(java)
+    # Very large and small values come as d.dddE<exponent>; move their point.
+    short = v.cast("string")
+    sign = F.when(short.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(short, r"(\d\.\d+)E", 1), r"\.|0+$", "")
+    exponent = F.regexp_extract(short, r"E(-?\d+)$", 1).try_cast("int")
+    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    above = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(exponent.isNull(), short).otherwise(
+        F.concat(sign, F.when(exponent < 0, below_one).otherwise(above)))
 
 
 def _timestamp_text(v: Column) -> Column:
@@ -115,8 +123,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The data lines of headered CSV files written by ``write_csv`` (each
-    file's header line, the column names joined by commas, is dropped)."""
-    header = ",".join(columns)
-    text = spark.read.option("lineSep", "\r\n").text(path)
-    return text.where(F.col("value") != F.lit(header)).select(F.col("value").alias("line"))
+    """The data lines of headered CSV files written by ``write_csv``, one for
+    each record, whatever line breaks its quoted fields hold.
+
+    Spark turns CRLF within fields into LF where it takes CRLF for the line end,
+    so lines are read up to LF here and the last field gives up its CR (also one
+    that ends its text)."""
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    rows = _reader(spark, True).option("lineSep", "\n").schema(schema).csv(path)
+    last = F.regexp_replace(F.col(columns[-1]), "\r$", "")
+    return csv_lines(rows.withColumn(columns[-1], last))

@@ -1,9 +1,10 @@
-"""Stored tables keyed (bucketed) by a column."""
+"""Stored tables: replaced as a whole, or keyed (bucketed) by a column."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
@@ -19,6 +20,44 @@ def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _version(spark: SparkSession, location: str) -> int | None:
+    """The number of the version that readers see; None before the first."""
+    log = stored_rows(spark, f"{location}/versions")
+    return None if log is None else log.agg(F.max("version")).first()[0]
+
+
+def _switch(spark: SparkSession, location: str, version: int) -> None:
+    """Let readers see ``version``: one small file that appears at once."""
+    (spark.range(version, version + 1, numPartitions=1).toDF("version")
+     .write.mode("append").parquet(f"{location}/versions"))
+
+
+def current_content(spark: SparkSession, location: str) -> DataFrame:
+    """The content last stored at ``location`` by ``replace_content``."""
+    version = _version(spark, location)
+    if version is None:
+        raise FileNotFoundError(f"{location} holds no finished version")
+    return spark.read.parquet(f"{location}/content-{version % 2}")
+
+
+def replace_content(df: DataFrame, location: str) -> DataFrame:
+    """Replace the whole table at ``location`` with ``df``, which may be made
+    from the present content, and return the table read back.
+
+    Two places take turns: new content is written in full beside the present
+    one, then a version number switches readers over, then Spark overwrites the
+    old content with an empty table. A failure before the switch leaves the old
+    content in place. One writer at a time."""
+    spark = df.sparkSession
+    before = _version(spark, location)
+    version = 0 if before is None else before + 1
+    df.write.mode("overwrite").parquet(f"{location}/content-{version % 2}")
+    _switch(spark, location, version)
+    if before is not None:
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{location}/content-{before % 2}")
+    return current_content(spark, location)
+
+
 def save_keyed_table(spark: SparkSession, df: DataFrame, name: str, key: str, location: str,
                      buckets: int | None = None) -> DataFrame:
     """Store ``df`` as catalog table ``name`` at ``location``, bucketed and

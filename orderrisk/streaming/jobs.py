@@ -13,9 +13,8 @@ so a stopped job resumes where it left off, and writes idempotently:
   rescored order moves from its old level to its new one.
 * ``daily_order_counts``: distinct (day, order, on-time) pairs per
   micro-batch into a day-partitioned table; days emit once closed.
-* ``high_risk_alerts``: the earliest rule-HIGH signal per order, appended
-  once into order-id buckets; orders already alerted are never alerted
-  again.
+* ``high_risk_alerts``: one alert per order in order-id buckets, from its
+  earliest rule-HIGH signal, in whatever order the files arrive.
 * ``enrich_chargebacks``: stream-static join of chargebacks with current
   order totals and weighted levels.
 
@@ -174,7 +173,7 @@ def daily_order_counts(spark: SparkSession, orders_source: str, root: str, laten
         merged = pairs if stored is None else stored.join(
             F.broadcast(days), "window_start", "left_semi").unionByName(pairs)
         merged = (merged.groupBy("window_start", "order_id").agg(F.max("on_time").alias("on_time"))
-                  .repartition("window_start"))
+                  .hint("rebalance", "window_start"))
         # Dynamic overwrite swaps the touched days in at commit, after the
         # old files were read.
         (merged.write.mode("overwrite")
@@ -217,12 +216,11 @@ ALERT_COLUMNS = ("order_id", "alert_at", "payment_risk_score", "device_change_fl
 
 def high_risk_alerts(spark: SparkSession, signals_source: str, root: str, buckets: int = 64,
                      files_per_trigger: int | None = None) -> DataFrame:
-    """One alert per order, from its first rule-HIGH signal; never repeated.
+    """One alert per order, from its earliest rule-HIGH signal; never repeated.
 
-    Alerts are stored in order-id buckets; a micro-batch reads only the
-    buckets its orders fall in to skip orders already alerted, and appends
-    the new alerts to those buckets. Replaying a batch finds its alerts
-    already present and appends nothing."""
+    Alerts are stored in order-id buckets; a micro-batch reads and rewrites
+    only the buckets its orders fall in. An earlier signal that arrives late
+    takes the place of the order's alert; replaying a batch changes nothing."""
     alerts = f"{root}/alerts"
     alert_schema = (spark.createDataFrame([], FRAUD_SIGNALS)
                     .select("order_id", F.col("ingested_at").alias("alert_at"),
@@ -237,9 +235,11 @@ def high_risk_alerts(spark: SparkSession, signals_source: str, root: str, bucket
                          "r.payment_risk_score", "r.device_change_flag", "r.high_value_flag")
                  .withColumn(BUCKET, bucket_of("order_id", buckets)))
         hit = first.select(BUCKET).distinct()
-        known = touched(spark, alerts, hit, alert_schema).select("order_id")
-        (first.join(known, "order_id", "left_anti").select(*ALERT_COLUMNS, BUCKET)
-         .repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(alerts))
+        known = touched(spark, alerts, hit, alert_schema).select(*ALERT_COLUMNS, BUCKET)
+        earliest = (known.unionByName(first).groupBy("order_id", BUCKET)
+                    .agg(F.min_by(F.struct(*ALERT_COLUMNS[1:]), "alert_at").alias("r"))
+                    .select("order_id", "r.*", BUCKET))
+        overwrite_buckets(earliest, alerts)
 
     _run(_stream(spark, FRAUD_SIGNALS, signals_source, files_per_trigger).writeStream
          .foreachBatch(on_batch), f"{root}/_checkpoints/signals")

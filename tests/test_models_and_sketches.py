@@ -90,6 +90,15 @@ def test_logistic_fit_matches_brute_force(spark):
     assert np.allclose(got, want, atol=1e-8)
 
 
+def test_steep_logistic_fit_is_found(spark):
+    # Made-up rows: 20% fraud at 0.50 and 80% at 0.51, whatever the flags.
+    rows = [(p, float(h), float(d), float(i < n)) for p, n in ((0.5, 2), (0.51, 8))
+            for h in (0, 1) for d in (0, 1) for i in range(10)]
+    intercept, slope, h, d = learning.fit_logistic(spark.createDataFrame(rows, "p double, h double, d double, y double"))
+    assert np.isclose(slope, 2 * np.log(4) / 0.01) and np.isclose(intercept + 0.505 * slope, 0, atol=1e-6)
+    assert abs(h) < 1e-6 and abs(d) < 1e-6
+
+
 def test_logistic_fit_fails_without_finite_maximum(spark):
     # Made-up separable rows: fraud exactly when the device changed.
     rows = spark.createDataFrame([(0.1 * (i % 10), 0.0, float(i % 2), float(i % 2)) for i in range(200)],

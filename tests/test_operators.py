@@ -55,6 +55,28 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     assert changed == {"bucket=9"}
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "keyed-large")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(0, 100_000, 1, 8).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+        merge.write_keyed(rows, path, "k", 0, width=1_000_000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = [f for f in os.listdir(os.path.join(path, "bucket=0")) if f.endswith(".parquet")]
+    assert len(files) > 1 and merge.read_keyed(spark, path).distinct().count() == 100_000
+
+
+def test_ties_at_the_highest_score_do_not_fill_the_merge(spark):
+    start = T(2025, 1, 1)
+    rows = [(i, 1.0, start + dt.timedelta(minutes=i // 2) if i else None) for i in range(5000)]
+    df = spark.createDataFrame(rows, "order_id long, fraud_risk_score double, order_date timestamp_ntz")
+    assert topk.candidates(df, 101, "fraud_risk_score", "order_date").count() == 102
+    assert [r["order_id"] for r in topk.riskiest(df, 3).collect()] == [4998, 4999, 4996]
+    assert topk.riskiest(df, 5000).collect()[-1]["order_id"] == 0
+
+
 def test_exact_top_k_matches_a_full_sort(spark):
     rng = random.Random(5)
     rows = [(i, round(rng.choice([1.0, 1.0, 0.5, rng.random()]), 4),

@@ -8,9 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderrisk import jobs
 from orderrisk.plans import generation, loading
 from orderrisk.schema import LOAD_ORDER, SPECS
-from orderrisk.sources import csv
+from orderrisk.sources import csv, store
 
 
 def test_csv_round_trip_keeps_odd_text(spark, scratch):
@@ -32,6 +33,36 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     assert got[2][3:5] == (" ", "NULL")
 
 
+def test_csv_keeps_digits_and_line_breaks(spark, scratch):
+    # Made-up text with a line break inside a field.
+    rows = [(1, 1.23456789012345e-5, "two\r\nlines"), (2, 1e-20, "x"), (3, -2.5e30, None), (4, 1.25e7, "y"),
+            (5, 0.1, "z"), (6, None, "z")]
+    path = os.path.join(scratch, "digits.csv")
+    df = spark.createDataFrame(rows, "id long, x double, s string")
+    csv.write_csv(df, path)
+    lines = sorted(r["line"] for r in csv.read_lines(spark, path, df.columns).collect())
+    assert lines == ['1,0.0000123456789012345,"two\r\nlines"', "2,0." + "0" * 19 + "1,x",
+                     "3,-25" + "0" * 29 + ".0,", "4,12500000.0,y", "5,0.1,z", "6,,z"]
+
+
+def test_replaced_content_is_old_or_new(spark, scratch, monkeypatch):
+    location = os.path.join(scratch, "replaced")
+    store.replace_content(spark.createDataFrame([("old",)], "a string"), location)
+    new = spark.createDataFrame([(1, 2.0), (1, 2.0)], "b long, c double")
+
+    def fail(*_):
+        raise OSError("stopped before the switch")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_switch", fail)
+        with pytest.raises(OSError):
+            store.replace_content(new, location)
+    assert [tuple(r) for r in store.current_content(spark, location).collect()] == [("old",)]
+    assert [tuple(r) for r in store.replace_content(new, location).collect()] == [(1, 2.0), (1, 2.0)]
+    # Made from what it replaces.
+    assert store.replace_content(store.current_content(spark, location).distinct(), location).count() == 1
+
+
 def test_csv_header_rules(spark, scratch):
     base = os.path.join(scratch, "headers")
     os.makedirs(base, exist_ok=True)
@@ -106,6 +137,7 @@ def test_validated_load_publishes_clean_data_with_audit_last(spark, scratch):
     first_violations, first = loading.validated_load(spark, files, target)
     assert first_violations.count() == 0 and first is not None
     assert loading.latest_load(spark, target) == first
+    assert jobs.top_risk_report(spark, first).count() == 25
     tables = loading.open_load(spark, first)
     assert tables["audit_log"].first()["detail"].startswith("Loaded CSVs: customers.csv, products.csv")
     assert dict(tables["shop_orders"].dtypes)["order_id"] == "bigint" and tables["shop_orders"].count() == 40
