@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ def _shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
 
 @dataclass
 class Postings:
-    """Items in ascending order, with blocks of equal length but the last."""
+    """Items in ascending order and ``END``, with blocks of equal length but the last."""
 
     items: list[int]
     ends: list[int]  # last item of each block
@@ -49,7 +50,7 @@ class Postings:
     def of(cls, found: list[tuple[int, float]]) -> Postings:
         blocks = [found[i:i + BLOCK] for i in range(0, len(found), BLOCK)]
         tops = [max(w for _, w in b) for b in blocks]
-        return cls([i for i, _ in found], [b[-1][0] for b in blocks], tops, max(tops))
+        return cls([*(i for i, _ in found), END], [b[-1][0] for b in blocks], tops, max(tops))
 
 
 class ItemIndex:
@@ -96,6 +97,7 @@ class ItemIndex:
     def retrieve(self, terms: set[int]) -> list[int]:
         """All items that score at least 1 for a set of words."""
         lists = [self.common, *(self.postings[t] for t in terms if t in self.postings)]
+        tops = [p.top for p in lists]
         now = [p.items[0] for p in lists]
         order = list(range(len(lists)))
         out = []
@@ -104,7 +106,7 @@ class ItemIndex:
             order.sort(key=now.__getitem__)
             total, pivot = 0.0, END
             for n, k in enumerate(order, 1):
-                total += lists[k].top
+                total += tops[k]
                 if total >= 1:
                     pivot = now[k]
                     break
@@ -115,21 +117,23 @@ class ItemIndex:
             # The blocks around the pivot bound it more closely, and with it all
             # items up to the first end of a block.
             bound, target = 0.0, now[order[n]] if n < len(order) else END
-            for k in order[:n]:
-                block = bisect_left(lists[k].ends, pivot)
-                if block < len(lists[k].ends):
+            near = order[:n]
+            for k in near:
+                ends = lists[k].ends
+                if ends[-1] >= pivot:
+                    block = bisect_left(ends, pivot)
                     bound += lists[k].tops[block]
-                    target = min(target, lists[k].ends[block] + 1)
+                    if ends[block] < target:
+                        target = ends[block] + 1
             if bound >= 1:
                 weights = self.weights[pivot]
                 if sum(weights[t] for t in terms & weights.keys()) >= 1:
                     out.append(pivot)
                 target = pivot + 1
-            for k in order[:n]:
+            for k in near:
                 if now[k] < target:
                     items = lists[k].items
-                    i = bisect_left(items, target)
-                    now[k] = items[i] if i < len(items) else END
+                    now[k] = items[bisect_left(items, target)]
 
     def search(self, text: str) -> dict[int, tuple[float, float | None, float | None]]:
         """Items found in a whole text: the shares of all their shingles, of
@@ -138,7 +142,7 @@ class ItemIndex:
         if not words or not self.keys:
             return {}
         none, needed = len(self.number), 1 - self.common.top
-        terms = np.array([self.number.get(w, none) for w in words])
+        terms = np.fromiter(map(self.number.get, words, repeat(none)), np.int64, len(words))
         # A passage is two neighbouring blocks, each as long as an item can be.
         starts = np.arange(0, len(words), self.longest)
         sums = np.add.reduceat(self.tops[terms], starts)
