@@ -5,17 +5,21 @@ leading words. Words that hold a digit are variable fields. Lines at one leaf
 that agree with its example in most words share the example's template, so
 what differs between them counts as variable too.
 
-A template recurs if enough documents with mostly text of their own hold it.
-Copies of one document share all their lines, have little of their own and so
-prove nothing: they are left for document-level deduplication. What recurs is
-dropped everywhere; a document of nothing else stays whole.
+A template recurs if it stands in two different texts. Whether two documents
+are different texts is judged by their other lines only, so neither the length
+of a passage nor copies of the documents matter. Copies and edited versions of
+one document have alike lines besides and so prove nothing: they are left for
+document-level deduplication. What recurs is dropped everywhere; a document of
+nothing else stays whole.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ from orderrisk.llm.common import hold, to_arrow
 
 DIGIT = re.compile(rb"\d")
 FIELD = b"<*>"
+SHINGLE = 5  # words that are compared together to tell texts apart
+BITS = 128  # of a fingerprint
 
 
 def _signed_hash(data: bytes) -> int:
@@ -34,23 +40,50 @@ def _signed_hash(data: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def line_path(line: bytes, leading: int) -> tuple[int, int, int, bytes]:
-    """(words, leaf, exact, marks) of one line: how many words it has, hashes
-    of its leaf and of all its words, and a byte for each word to compare it
-    with others. Case doesn't count."""
+def line_path(line: bytes, leading: int) -> tuple[int, int, list[int]]:
+    """(leaf, exact, marks) of one line: hashes of its leaf, of all its words
+    and of each word. Case doesn't count."""
     words = line.lower().split()
     if DIGIT.search(line):
         words = [FIELD if DIGIT.search(w) else w for w in words]
-    marks = bytes([zlib.crc32(w) & 0xFF for w in words])
     leaf = b"%d %s" % (len(words), b" ".join(words[:leading]))
-    return len(words), _signed_hash(leaf), _signed_hash(b" ".join(words)), marks
+    return _signed_hash(leaf), _signed_hash(b" ".join(words)), list(map(zlib.crc32, words))
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Well spread 64-bit hashes of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def other_lines(marks: list[list[int]]) -> np.ndarray:
+    """For each line of a document a fingerprint of all its other lines, as two
+    signed numbers: a bit is set if it is set in over half of the hashes of
+    their word shingles. Without other lines all bits are 0."""
+    sizes = np.array(list(map(len, marks)))
+    words = np.fromiter(chain.from_iterable(marks), "u8", sizes.sum())
+    line = np.repeat(np.arange(len(marks)), sizes)
+    shingles = _mixed(words)
+    for k in range(1, min(SHINGLE, len(words))):
+        shingles[:-k] += np.where(line[k:] == line[:-k], _mixed(words[k:] + np.uint64(k << 32)), np.uint64(0))
+    hashes = np.stack([_mixed(shingles), _mixed(~shingles)], axis=1)
+    ones = np.zeros((len(marks), BITS), np.int32)
+    for start in range(0, len(words), 50_000):
+        part = line[start:start + 50_000]
+        firsts = np.flatnonzero(np.diff(part, prepend=-1))
+        bits = np.unpackbits(hashes[start:start + 50_000].view("u1"), axis=1)
+        ones[part[firsts]] += np.add.reduceat(bits, firsts, axis=0, dtype=np.int32)
+    others = 2 * (ones.sum(axis=0) - ones) > (len(words) - sizes)[:, None]
+    return np.packbits(others, axis=1).view("<i8")
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, leading: int) -> DataFrame:
     """A row for each different line of each document: where it stands
-    (``at``), how many words all these lines have and how many the document."""
+    (``at``), how many words all these lines have and how many the document,
+    and the fingerprint of the other lines. ``marks`` has a byte for each word."""
     spec = (f"id {dict(docs.dtypes)[id_col]}, leaf long, exact long, marks binary, "
-            "at array<int>, words long, document_words long")
+            "at array<int>, words long, document_words long, others_a long, others_b long")
     target = to_arrow(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,12 +93,14 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, leading: int) -> DataFra
                 for key, text in zip(*(c.to_pylist() for c in batch.slice(start, 1000).columns)):
                     found, total = {}, 0
                     for i, line in enumerate((text or b"").split(b"\n")):
-                        words, leaf, exact, marks = line_path(line, leading)
-                        total += words
-                        if words:
-                            found.setdefault((leaf, exact), [marks, [], words])[1].append(i)
-                    out += [(key, *path, marks, at, words * len(at), total)
-                            for path, (marks, at, words) in found.items()]
+                        leaf, exact, marks = line_path(line, leading)
+                        total += len(marks)
+                        if marks:
+                            found.setdefault((leaf, exact), (marks, []))[1].append(i)
+                    if found:
+                        others = other_lines([marks for marks, _ in found.values()]).tolist()
+                        out += [(key, *path, bytes([m & 0xFF for m in marks]), at, len(marks) * len(at), total, *rest)
+                                for (path, (marks, at)), rest in zip(found.items(), others)]
                 columns = zip(*out) if out else [()] * len(target)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, target.types)], names=target.names)
@@ -96,30 +131,34 @@ def _templates(lines: DataFrame, likeness: float) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    min_documents: int = 3, leading: int = 3, likeness: float = 0.8,
-                    own_share: float = 0.5) -> DataFrame:
+                    leading: int = 3, likeness: float = 0.8, own_share: float = 0.5) -> DataFrame:
     """(id, at): numbers (from 0) of each document's lines whose template
     recurs, for documents that have such lines and others besides.
 
-    A template recurs if it stands in at least ``min_documents`` documents of
-    whose words at least ``own_share`` are in lines that no other document has.
+    A template recurs if it stands in two documents whose other lines differ
+    in at least about ``own_share`` of their word shingles.
     """
     lines = hold(_lines(docs, id_col, text_col, leading).where(F.col("id").isNotNull()))
     shared = _templates(lines, likeness)
     # From here on only lines that stand in several documents matter.
-    narrow = lines.select("id", "leaf", "exact", "at", "words", "document_words")
+    narrow = lines.drop("marks")
     named = (narrow.join(shared, ["leaf", "exact"], "left")
              .withColumn("template", F.coalesce("template", "exact")))
     common = (named.groupBy("leaf", "template").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where(F.col("first") != F.col("last"))
               .select((F.col("leaf") + F.lit(0)).alias("leaf"), "template"))
     repeated = hold(named.join(common, ["leaf", "template"]))
-    varied = (repeated.groupBy("id").agg(F.sum("words").alias("taken"), F.max("document_words").alias("all"))
-              .where(F.col("taken") <= F.col("all") * (1 - own_share)).select("id"))
-    recurring = (repeated.select("id", "leaf", "template").distinct().join(varied, "id")
-                 .groupBy("leaf", "template").agg(F.count("*").alias("documents"))
-                 .where(F.col("documents") >= min_documents)
-                 .select((F.col("leaf") + F.lit(0)).alias("leaf"), "template"))
+    # All documents are compared with one: if none differs from it, all are versions of one text.
+    first = (repeated.groupBy("leaf", "template")
+             .agg(F.min(F.struct("id", "others_a", "others_b")).alias("first"))
+             .select((F.col("leaf") + F.lit(0)).alias("leaf"), "template", "first"))
+    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"first.{c}"))) for c in ("others_a", "others_b"))
+    # Fingerprints differ in as many bits as the angle between the texts' shingle counts tells.
+    least = BITS * math.acos(1 - own_share) / math.pi
+    recurring = (repeated.join(first, ["leaf", "template"])
+                 .where((F.col("id") != F.col("first.id")) & (apart >= least))
+                 .groupBy("leaf", "template").agg(F.lit(0).alias("zero"))
+                 .select((F.col("leaf") + F.col("zero")).alias("leaf"), "template"))
     return (repeated.join(recurring, ["leaf", "template"])
             .groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("at"))).alias("at"),
                                F.sum("words").alias("taken"), F.max("document_words").alias("all"))

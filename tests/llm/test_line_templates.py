@@ -54,3 +54,25 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert len(got) == 7
     assert all((r.text.startswith("shared")) == (r.doc_id is None) for r in got)
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_passages_in_copied_short_and_few_documents(spark):
+    rng = random.Random(8)
+    copied, short, pair = (sentence(rng, 60) for _ in range(3))
+    docs = {}
+    for i in range(6):  # each text exists twice
+        own = "\n".join(sentence(rng, 20) for _ in range(4))
+        docs[i] = docs[i + 10] = f"{copied}\n{own}", own
+    for i in range(20, 25):
+        own = sentence(rng, 12)
+        docs[i] = f"{own}\n{short}", own
+    for i in range(30, 32):
+        own = "\n".join(sentence(rng, 20) for _ in range(5))
+        docs[i] = f"{own}\n{pair}", own
+    edited = [sentence(rng, 30) for _ in range(8)]
+    for i in range(40, 44):  # versions of one text
+        text = "\n".join([*edited[:i - 40], edited[i - 40] + " added", *edited[i - 39:]])
+        docs[i] = text, text
+    rows = spark.createDataFrame([(i, t, "") for i, (t, _) in docs.items()], SCHEMA)
+    got = {r.doc_id: r.text for r in drop_recurring_lines(rows).collect()}
+    assert got == {i: kept for i, (_, kept) in docs.items()}
