@@ -1,9 +1,9 @@
 """Removal of lines that recur across documents, by a tree of line templates.
 
 Every line takes a fixed path through the tree: its number of words, then its
-leading words. Words that hold a digit are variable fields. Lines at one leaf
-that agree with its example in most words share the example's template, so
-what differs between them counts as variable too.
+leading words. Words that hold a digit are variable fields. A leaf has as many
+examples as it needs: lines that agree with one in most words share its
+template, so what differs between them counts as variable too.
 
 A template recurs if it stands in two different texts. Whether two documents
 are different texts is judged by their other lines only, so neither the length
@@ -33,6 +33,10 @@ DIGIT = re.compile(rb"\d")
 FIELD = b"<*>"
 SHINGLE = 5  # words that are compared together to tell texts apart
 BITS = 128  # of a fingerprint
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
+                    0xA0761D6478BD642F], "u8")  # one for each word of a shingle
+#: The bits of each byte as eight numbers side by side, so that one addition counts them all.
+LANES = np.unpackbits(np.arange(256, dtype="u1")[:, None], axis=1).view("u8").ravel()
 
 
 def _signed_hash(data: bytes) -> int:
@@ -64,16 +68,20 @@ def other_lines(marks: list[list[int]]) -> np.ndarray:
     sizes = np.array(list(map(len, marks)))
     words = np.fromiter(chain.from_iterable(marks), "u8", sizes.sum())
     line = np.repeat(np.arange(len(marks)), sizes)
-    shingles = _mixed(words)
+    shingles = words * FACTORS[0]
     for k in range(1, min(SHINGLE, len(words))):
-        shingles[:-k] += np.where(line[k:] == line[:-k], _mixed(words[k:] + np.uint64(k << 32)), np.uint64(0))
+        shingles[:-k] += words[k:] * FACTORS[k] * (line[k:] == line[:-k])
     hashes = np.stack([_mixed(shingles), _mixed(~shingles)], axis=1)
     ones = np.zeros((len(marks), BITS), np.int32)
-    for start in range(0, len(words), 50_000):
-        part = line[start:start + 50_000]
-        firsts = np.flatnonzero(np.diff(part, prepend=-1))
-        bits = np.unpackbits(hashes[start:start + 50_000].view("u1"), axis=1)
-        ones[part[firsts]] += np.add.reduceat(bits, firsts, axis=0, dtype=np.int32)
+    for start in range(0, len(words), 51_000):
+        part = line[start:start + 51_000]
+        # A lane counts to 255, so longer lines are summed in pieces.
+        fresh = np.diff(part, prepend=-1) != 0
+        fresh[::255] = True
+        pieces = np.flatnonzero(fresh)
+        lanes = np.add.reduceat(LANES[hashes[start:start + 51_000].view("u1")], pieces, axis=0).view("u1")
+        firsts = np.flatnonzero(np.diff(part[pieces], prepend=-1))
+        ones[part[pieces[firsts]]] += np.add.reduceat(lanes, firsts, axis=0, dtype=np.int32)
     others = 2 * (ones.sum(axis=0) - ones) > (len(words) - sizes)[:, None]
     return np.packbits(others, axis=1).view("<i8")
 
@@ -108,26 +116,48 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, leading: int) -> DataFra
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary")).mapInArrow(run, spec)
 
 
-def _templates(lines: DataFrame, likeness: float) -> DataFrame:
-    """(leaf, exact, template) of lines that share a leaf's example."""
-    # Leaves with one kind of line need no example.
-    varied = (lines.groupBy("leaf").agg(F.min("exact").alias("low"), F.max("exact").alias("high"))
-              .where(F.col("low") != F.col("high")).select((F.col("leaf") + F.lit(0)).alias("leaf")))
-    kinds = hold(lines.select("leaf", "exact", "marks").join(varied, "leaf", "left_semi")
-                 .groupBy("leaf", "exact").agg(F.min("marks").alias("marks")))
-    # The example is the line with the smallest hash.
-    examples = (kinds.groupBy("leaf").agg(F.min(F.struct("exact", "marks")).alias("example"))
-                .select((F.col("leaf") + F.lit(0)).alias("leaf"), F.col("example.exact").alias("template"),
-                        F.col("example.marks").alias("example")))
+def _templates(lines: DataFrame, leading: int, likeness: float) -> DataFrame:
+    """(exact, template) of lines that are like another one, the example of a
+    template. A line can have several templates.
+
+    Lines of a leaf that are alike differ in so few words that, cut into one
+    part more, they agree in some part. So lines meet where a part is equal.
+    There the smallest hashes among the lines without a template are examples
+    for all, until every line has been one or is like one.
+    """
+    kinds = hold(lines.groupBy("leaf", "exact").agg(F.min("marks").alias("marks")))
+    parts = f"cast(floor(octet_length(marks) * {1 - likeness!r}D + 1e-9) as int) + 1"
+    cut = f"cast({leading} + floor(greatest(octet_length(marks) - {leading}, 0) * bigint({{}}) / parts) as int)"
+    keys = (f"transform(sequence(0, parts - 1), i -> xxhash64(leaf, i, substring(marks, {cut.format('i')} + 1, "
+            f"{cut.format('i + 1')} - {cut.format('i')})))")
+    places = kinds.withColumn("parts", F.expr(parts)).select("exact", F.explode(F.expr(keys)).alias("place"))
+    several = (places.groupBy("place").agg(F.min("exact").alias("low"), F.max("exact").alias("high"))
+               .where(F.col("low") != F.col("high")).select((F.col("place") + F.lit(0)).alias("place")))
+    met = hold(places.join(several, "place"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = [np.mean(np.frombuffer(a, "u1") == np.frombuffer(b, "u1")) >= likeness
-                    for a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())]
-            yield batch.filter(pa.array(same, pa.bool_())).select([0, 1, 2])
-
-    return (kinds.join(examples, "leaf").select("leaf", "exact", "template", "marks", "example")
-            .mapInArrow(run, "leaf long, exact long, template long"))
+            same = [np.mean(np.frombuffer(a, "u1") == np.frombuffer(b, "u1")) >= likeness - 1e-9
+                    for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield batch.filter(pa.array(same, pa.bool_())).select([0, 1])
+
+    marks = kinds.select("exact", "marks")
+    example_marks = kinds.select(F.col("exact").alias("template"), F.col("marks").alias("example"))
+    found, waiting = None, met
+    while not waiting.isEmpty():
+        # Several examples at a time, one for each remainder of the hash.
+        examples = hold(waiting.groupBy("place", F.pmod("exact", F.lit(8)).alias("rest"))
+                        .agg(F.min("exact").alias("template"))
+                        .select((F.col("place") + F.lit(0)).alias("place"), "template"))
+        pairs = met.join(examples, "place").where(F.col("exact") != F.col("template")).select("exact", "template")
+        alike = hold(pairs.distinct().join(marks, "exact").join(example_marks, "template")
+                     .select("exact", "template", "marks", "example").mapInArrow(run, "exact long, template long"))
+        found = alike if found is None else found.union(alike)
+        settled = (examples.join(alike, "template").select("place", "exact")
+                   .union(examples.select("place", F.col("template").alias("exact"))).distinct())
+        waiting = hold(waiting.join(settled, ["place", "exact"], "left_anti"))
+        met = met.join(waiting.select("place").distinct(), "place", "left_semi")
+    return found.distinct() if found is not None else lines.select("exact", F.col("exact").alias("template")).limit(0)
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -138,28 +168,31 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A template recurs if it stands in two documents whose other lines differ
     in at least about ``own_share`` of their word shingles.
     """
-    lines = hold(_lines(docs, id_col, text_col, leading).where(F.col("id").isNotNull()))
-    shared = _templates(lines, likeness)
-    # From here on only lines that stand in several documents matter.
-    narrow = lines.drop("marks")
-    named = (narrow.join(shared, ["leaf", "exact"], "left")
-             .withColumn("template", F.coalesce("template", "exact")))
-    common = (named.groupBy("leaf", "template").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where(F.col("first") != F.col("last"))
-              .select((F.col("leaf") + F.lit(0)).alias("leaf"), "template"))
-    repeated = hold(named.join(common, ["leaf", "template"]))
+    found = hold(_lines(docs, id_col, text_col, leading).where(F.col("id").isNotNull()))
+    # Only leaves with lines of several documents matter.
+    several = (found.groupBy("leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+               .where(F.col("first") != F.col("last")).select((F.col("leaf") + F.lit(0)).alias("leaf")))
+    lines = hold(found.join(several, "leaf", "left_semi"))
+    shared = hold(_templates(lines, leading, likeness))
+    # Every line is an example of its own template.
+    stands = lines.select("id", "exact", "others_a", "others_b")
+    named = (stands.withColumnRenamed("exact", "template")
+             .unionByName(stands.join(shared, "exact").drop("exact")))
+    common = (named.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+              .where(F.col("first") != F.col("last")).select((F.col("template") + F.lit(0)).alias("template")))
+    repeated = hold(named.join(common, "template"))
     # All documents are compared with one: if none differs from it, all are versions of one text.
-    first = (repeated.groupBy("leaf", "template")
-             .agg(F.min(F.struct("id", "others_a", "others_b")).alias("first"))
-             .select((F.col("leaf") + F.lit(0)).alias("leaf"), "template", "first"))
+    first = (repeated.groupBy("template").agg(F.min(F.struct("id", "others_a", "others_b")).alias("first"))
+             .select((F.col("template") + F.lit(0)).alias("template"), "first"))
     apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"first.{c}"))) for c in ("others_a", "others_b"))
     # Fingerprints differ in as many bits as the angle between the texts' shingle counts tells.
     least = BITS * math.acos(1 - own_share) / math.pi
-    recurring = (repeated.join(first, ["leaf", "template"])
-                 .where((F.col("id") != F.col("first.id")) & (apart >= least))
-                 .groupBy("leaf", "template").agg(F.lit(0).alias("zero"))
-                 .select((F.col("leaf") + F.col("zero")).alias("leaf"), "template"))
-    return (repeated.join(recurring, ["leaf", "template"])
+    recurring = hold(repeated.join(first, "template")
+                     .where((F.col("id") != F.col("first.id")) & (apart >= least)).select("template").distinct())
+    gone = (recurring.select(F.col("template").alias("exact"))
+            .union(shared.join(recurring, "template").select("exact"))
+            .groupBy("exact").agg(F.lit(0).alias("zero")).select((F.col("exact") + F.col("zero")).alias("exact")))
+    return (lines.select("id", "exact", "at", "words", "document_words").join(gone, "exact")
             .groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("at"))).alias("at"),
                                F.sum("words").alias("taken"), F.max("document_words").alias("all"))
             .where(F.col("taken") < F.col("all")).select(F.col("id").alias(id_col), "at"))

@@ -76,3 +76,16 @@ def test_passages_in_copied_short_and_few_documents(spark):
     rows = spark.createDataFrame([(i, t, "") for i, (t, _) in docs.items()], SCHEMA)
     got = {r.doc_id: r.text for r in drop_recurring_lines(rows).collect()}
     assert got == {i: kept for i, (_, kept) in docs.items()}
+
+
+def test_many_templates_with_equal_beginnings(spark):
+    rng = random.Random(9)
+    frames = [[sentence(rng, 4), sentence(rng, 5)] for _ in range(30)]
+    docs = {}
+    for i in range(60):  # every template stands in two documents, with another name in each
+        before, after = frames[i % 30]
+        own = "\n".join(sentence(rng, 15) for _ in range(3))
+        docs[i] = f"Read more about {before} {sentence(rng, 1)} {after}\n{own}", own
+    rows = spark.createDataFrame([(i, t, "") for i, (t, _) in docs.items()], SCHEMA)
+    got = {r.doc_id: r.text for r in drop_recurring_lines(rows).collect()}
+    assert got == {i: kept for i, (_, kept) in docs.items()}
