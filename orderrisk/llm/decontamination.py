@@ -71,14 +71,20 @@ class ItemIndex:
         self.weights: list[dict[int, float]] = []
         lists: dict[int, list[tuple[int, float]]] = {}
         shared = []
-        for i, words in enumerate(texts):
+        for i, text in enumerate(texts):
             weights = {}
-            for word, n in Counter(words).items():
+            for word, n in Counter(text).items():
                 idf = math.log(1 + (len(texts) - holding[word] + 0.5) / (holding[word] + 0.5))
-                weights[word] = idf * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
-            # Each word that a passage lacks costs at least one shingle.
+                weights[word] = idf * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / mean))
+            # Each word that a passage lacks costs at least one shingle, until the
+            # question or the answer has none left: then all its words may lack.
             missing = int((1 - overlap) * sum(map(len, self.shingles[i])) + 1e-9)
-            least = sum(sorted(weights.values())[:max(len(weights) - missing, 1)]) * (1 - 1e-9)
+            held = [(weights, missing)]
+            for part, other in ((0, 2), (1, 1)):  # shingles of one, words of the other
+                if parts[i][other] and len(self.shingles[i][part]) <= missing:
+                    held.append((set(parts[i][other]), missing - len(self.shingles[i][part])))
+            least = min(sum(sorted(weights[w] for w in words)[:max(len(words) - lacking, 1)])
+                        for words, lacking in held) * (1 - 1e-9)
             self.weights.append({self.number[w]: x / least for w, x in weights.items()})
             common = 0.0
             for word, weight in weights.items():

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from orderrisk.llm.decontamination import find_benchmark_items
+from orderrisk.llm.decontamination import ItemIndex, find_benchmark_items
 
 
 def words(rng, n):
@@ -68,3 +68,11 @@ def test_no_items_and_no_documents(spark):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
     assert find_benchmark_items(docs.limit(0), items).count() == 0
     assert find_benchmark_items(docs.union(docs), items).count() == 4
+
+
+def test_question_without_its_short_answer_is_found():
+    items = [(i, " ".join(f"common{(i + k) % 40}" for k in range(20)), " ".join(f"rare{i}x{k}" for k in range(4)))
+             for i in range(40)]
+    index = ItemIndex(items, 0.8, 5)
+    for i, (_, question, _) in enumerate(items):
+        assert index.search(question)[i] == (16 / 17, 1.0, 0.0)
