@@ -18,8 +18,11 @@ from orderrisk.llm.licenses import find_licenses, notices
 from orderrisk.llm.line_templates import drop_recurring_lines
 from orderrisk.llm.partial_matching import score_texts
 from orderrisk.llm.quality import fit_quality, quality_scores, quality_statistics
+from orderrisk.llm.ranked_search import ranked_search
+from orderrisk.llm.repeated_passages import remove_repeats
 from orderrisk.llm.sentencepieces import PieceModel, encode_documents
 from orderrisk.llm.simhash import near_duplicate_groups
+from orderrisk.llm.token_alignment import align_tokens, link_counts
 from orderrisk.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, toxicity_scores
 from orderrisk.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from orderrisk.llm.vector_search import top_inner_products
@@ -114,3 +117,31 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in a document."""
     return find_licenses(_read(spark, data_dir, "documents"), notices(spark))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one in strings of 50 bytes,
+    and a digest of the rest."""
+    found = remove_repeats(_read(spark, data_dir, "documents"), length=50)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, r: total + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    return ranked_search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), k=50)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the public byte-level and piece vocabularies in the folder that
+    TOKENIZER_DIR names cut every document, and how usual its links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    aligned = align_tokens(_read(spark, data_dir, "documents"), byte_level, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
