@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ from orderrisk.llm.common import to_arrow
 from orderrisk.session import checkpoint_dir
 
 SPACE = "▁"
-PART = re.compile(r"(?<=\S) (?=\S)")
+PART = re.compile(r" (?<=\S )(?=\S)")
 KNOWN_PARTS, KNOWN_CHARS, TEXT_GROUP = 200_000, 16_000_000, 1_000_000
+TOKEN_END, SIDE_END, GROUP_END, PART_END = range(4)  # what follows a token: , | ; or a new part
 B_IDS = 1 << 32  # a link is the A id times this, plus the B id
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -45,7 +47,7 @@ def coalesce(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     a_starts, b_starts = (np.concatenate(([0], e[:-1])) if len(e) else e for e in (a_ends, b_ends))
     starts, ends = np.concatenate((a_starts, b_starts)), np.concatenate((a_ends, b_ends))
-    order = np.lexsort((ends, starts))
+    order = np.lexsort((starts,))
     reach = np.maximum.accumulate(ends[order])
     group = np.empty(len(order), dtype=np.int64)
     group[order] = np.concatenate(([0], np.cumsum(starts[order][1:] >= reach[:-1]))) if len(order) else 0
@@ -64,6 +66,12 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of the rows, and their values in one array."""
+    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+    return lengths, np.fromiter(chain.from_iterable(rows), np.int64, lengths.sum())
+
+
 class Aligner:
     """Both tokenizers, and what they made of the parts of texts seen lately."""
 
@@ -76,12 +84,16 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         byte = _byte_characters()
         vocabulary = self.a.get_vocab(with_added_tokens=True)
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
-            self.a_bytes[number] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
+            a_bytes[number] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace(SPACE, " ").encode()
-                        for i, n in enumerate(names)]
+        b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace(SPACE, " ").encode()
+                   for i, n in enumerate(names)]
+        self.bytes = a_bytes, b_bytes
+        self.sizes = [np.array(list(map(len, side)), dtype=np.int64) for side in self.bytes]
+        self.labels = np.array([[f"{i}{end}" for end in (",", "|", ";", "\n")]
+                                for i in range(max(len(a_bytes), len(b_bytes)))], dtype=object)
         # Where a piece goes on after a space, texts can't be cut at spaces.
         self.splits = not any(SPACE in n.lstrip(SPACE) for n in names)
         self.forget()
@@ -98,53 +110,60 @@ class Aligner:
     def learn(self, parts: list[str]) -> None:
         """Encode and align parts that were not known, each after a space."""
         spaced = [" " + p for p in parts]
-        a = [e.ids for e in self.a.encode_batch(spaced, add_special_tokens=False)]
-        b = self.b.encode(parts, num_threads=1)
-        valid = np.zeros(len(parts), dtype=bool)
-        for i, text in enumerate(spaced):
-            whole = text.encode()
-            valid[i] = (b"".join([self.a_bytes[t] for t in a[i]]) == whole
-                        and b"".join([self.b_bytes[t] for t in b[i]]) == whole)
-            if not valid[i]:
-                a[i], b[i] = [], []
-        ids = [np.fromiter((t for row in side for t in row), dtype=np.int64) for side in (a, b)]
-        sizes = [np.array([len(t) for t in side], dtype=np.int64) for side in (self.a_bytes, self.b_bytes)]
-        a_group, b_group, left, right = coalesce(np.cumsum(sizes[0][ids[0]]), np.cumsum(sizes[1][ids[1]]))
-        n_a, n_b = (np.array([len(row) for row in side], dtype=np.int64) for side in (a, b))
+        sides = [[e.ids for e in self.a.encode_batch(spaced, add_special_tokens=False)],
+                 self.b.encode(parts, num_threads=1)]
+        flat = [_flat(side) for side in sides]
+        valid = self._gives_back([t.encode() for t in spaced], flat)
+        if not valid.all():
+            flat = [_flat([row if ok else [] for row, ok in zip(side, valid.tolist())]) for side in sides]
+        (n_a, n_b), ids = zip(*flat)
+        a_group, b_group, left, right = coalesce(*(np.cumsum(sizes[i]) for sizes, i in zip(self.sizes, ids)))
         part = np.repeat(np.arange(len(parts)), n_a)
         n_links = np.bincount(part[left], minlength=len(parts))
         # Both sides end together at the end of a part, so no group crosses it.
-        n_groups = np.bincount(part[np.unique(a_group, return_index=True)[1]], minlength=len(parts))
-
-        sides = []
-        for values, groups in ((ids[0], a_group), (ids[1], b_group)):
-            cuts = np.flatnonzero(np.diff(groups)) + 1
-            words = list(map(str, values.tolist()))
-            bounds = [0, *cuts.tolist(), len(words)]
-            sides.append([words[s] if e - s == 1 else ",".join(words[s:e]) for s, e in zip(bounds, bounds[1:])])
-        texts = [f"{x}|{y}" for x, y in zip(*sides)]
-        ends = np.cumsum(n_groups).tolist()
-        self.groups += [";".join(texts[s:e]) for s, e in zip([0, *ends], ends)]
-
-        for p in parts:
-            self.known[p] = len(self.known)
-            self.chars += len(p)
+        opens = np.diff(a_group, prepend=-1) > 0
+        n_groups = np.bincount(part[opens], minlength=len(parts))
+
+        # Groups as text: the A tokens of each, then its B tokens, with what follows a token.
+        closing = np.full(n_groups.sum(), GROUP_END)
+        closing[np.cumsum(n_groups)[n_groups > 0] - 1] = PART_END
+        ends = [np.where(np.diff(g, append=-1) != 0, last, TOKEN_END)
+                for g, last in ((a_group, SIDE_END), (b_group, closing[b_group]))]
+        order = np.argsort(np.concatenate((a_group, b_group)), kind="stable")
+        made = iter("".join(self.labels[np.concatenate(ids)[order], np.concatenate(ends)[order]].tolist()).split("\n"))
+        self.groups += [next(made) if ok else "" for ok in valid.tolist()]
+
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+        self.chars += sum(map(len, parts))
         self.valid = np.concatenate((self.valid, valid))
         self.counts = np.concatenate((self.counts, np.stack((n_a, n_b, n_groups, n_links), axis=1)))
         self.offsets = np.concatenate((self.offsets, self.offsets[-1] + np.cumsum(n_links)))
         self.links = np.concatenate((self.links, ids[0][left] * B_IDS + ids[1][right]))
 
+    def _gives_back(self, whole: list[bytes], sides: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """For each text whether the tokens of both sides join to its bytes."""
+        valid = np.ones(len(whole), dtype=bool)
+        ends = np.cumsum(np.fromiter(map(len, whole), np.int64, len(whole)))
+        for names, sizes, (n, ids) in zip(self.bytes, self.sizes, sides):
+            tokens = list(map(names.__getitem__, ids.tolist()))
+            upto = np.cumsum(n)
+            reach = np.concatenate(([0], np.cumsum(sizes[ids])))[upto]
+            if (reach != ends).any() or b"".join(tokens) != b"".join(whole):
+                bounds = [0, *upto.tolist()]
+                valid &= [b"".join(tokens[a:b]) == text for a, b, text in zip(bounds, bounds[1:], whole)]
+        return valid
+
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """For each text: its counts, its groups, its different links and how
         often each occurs."""
         if len(self.known) > KNOWN_PARTS or self.chars > KNOWN_CHARS:
             self.forget()
         parts = [(PART.split(t) if self.splits else [t]) if t else [] for t in texts]
-        new = {p for row in parts for p in row if p not in self.known}
+        new = set(chain.from_iterable(parts)).difference(self.known)
         if new:
             self.learn(list(new))
         for row in parts:
-            at = np.fromiter(map(self.known.__getitem__, row), dtype=np.int64, count=len(row))
+            at = np.fromiter(map(self.known.__getitem__, row), np.int64, len(row))
             if not len(at) or not self.valid[at].all():
                 yield 0, 0, 0, 0, "", b"", b""
                 continue
@@ -152,7 +171,7 @@ class Aligner:
             width, first = counts[:, 3], self.offsets[at]
             where = np.arange(width.sum()) + np.repeat(first - np.cumsum(width) + width, width)
             links, times = np.unique(self.links[where], return_counts=True)
-            yield (*counts.sum(axis=0).tolist(), ";".join([self.groups[i] for i in at.tolist()]),
+            yield (*counts.sum(axis=0).tolist(), ";".join(map(self.groups.__getitem__, at.tolist())),
                    np.diff(links, prepend=0).tobytes(), times.astype(np.int32).tobytes())
 
 
@@ -230,7 +249,8 @@ def link_counts(aligned: DataFrame, sent_links: int = 1_000_000) -> DataFrame:
     # A table in the shared folder: texts are encoded once, and the rows keep
     # their numbers when a task is repeated.
     path = f"{checkpoint_dir(spark)}/aligned-{uuid.uuid4().hex}"
-    aligned.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    (aligned.withColumn("_row", F.monotonically_increasing_id())
+     .write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path))
     stored = spark.read.parquet(path)
     counts = (stored.select("links", "times").mapInArrow(_count_links, "link bigint, n bigint")
               .groupBy("link").agg(F.sum("n").alias("n")))
