@@ -111,8 +111,9 @@ def _anchors(line: np.ndarray, length: int) -> np.ndarray:
     hashes = (line.astype(np.uint64) + np.uint64(1)) * odd
     width = 1
     while width < GRAM:
-        hashes = (hashes[:-width] ^ (hashes[:-width] >> np.uint64(29))) * odd + hashes[width:]
-        width *= 2
+        step = min(width, GRAM - width)
+        hashes = (hashes[:-step] ^ (hashes[:-step] >> np.uint64(29))) * odd + hashes[step:]
+        width += step
     hashes ^= hashes >> np.uint64(32)
     hashes *= odd
     hashes >>= np.uint64(16)
