@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from orderrisk.sources import manifest
+
+WHOLE = 0  # the only part of a table that is replaced as a whole
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
@@ -20,41 +25,36 @@ def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _version(spark: SparkSession, location: str) -> int | None:
-    """The number of the version that readers see; None before the first."""
-    log = stored_rows(spark, f"{location}/versions")
-    return None if log is None else log.agg(F.max("version")).first()[0]
-
-
-def _switch(spark: SparkSession, location: str, version: int) -> None:
+def _switch(spark: SparkSession, location: str, version: manifest.Version) -> None:
     """Let readers see ``version``: one small file that appears at once."""
-    (spark.range(version, version + 1, numPartitions=1).toDF("version")
-     .write.mode("append").parquet(f"{location}/versions"))
+    manifest.publish(spark, location, version)
 
 
 def current_content(spark: SparkSession, location: str) -> DataFrame:
     """The content last stored at ``location`` by ``replace_content``."""
-    version = _version(spark, location)
-    if version is None:
+    version = manifest.current_version(spark, location)
+    if WHOLE not in version.places:
         raise FileNotFoundError(f"{location} holds no finished version")
-    return spark.read.parquet(f"{location}/content-{version % 2}")
+    return spark.read.parquet(manifest.place_path(location, version.places[WHOLE]))
 
 
-def replace_content(df: DataFrame, location: str) -> DataFrame:
+def replace_content(df: DataFrame, location: str, keep: dt.timedelta = manifest.KEEP) -> DataFrame:
     """Replace the whole table at ``location`` with ``df``, which may be made
     from the present content, and return the table read back.
 
-    Two places take turns: new content is written in full beside the present
-    one, then a version number switches readers over, then Spark overwrites the
-    old content with an empty table. A failure before the switch leaves the old
-    content in place. One writer at a time."""
+    New content is written in full beside the present one, then a version file
+    switches readers over. Content replaced longer than ``keep`` ago is given up;
+    until then, whoever began to read it can finish. A failure before the switch
+    leaves the present content in place. One writer at a time."""
     spark = df.sparkSession
-    before = _version(spark, location)
-    version = 0 if before is None else before + 1
-    df.write.mode("overwrite").parquet(f"{location}/content-{version % 2}")
-    _switch(spark, location, version)
-    if before is not None:
-        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{location}/content-{before % 2}")
+    before = manifest.current_version(spark, location)
+    place = before.free_place()
+    df.write.mode("overwrite").parquet(manifest.place_path(location, place))
+    after = before.after({WHOLE: place}, keep)
+    _switch(spark, location, after)
+    read = {place, *(r[1] for r in after.replaced)}
+    for old in {*before.places.values(), *(r[1] for r in before.replaced)} - read:
+        manifest.empty_place(df, location, old)
     return current_content(spark, location)
 
 

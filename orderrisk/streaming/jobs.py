@@ -25,12 +25,14 @@ uses a processing-time trigger with the same code.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderrisk.functions import risk as R
-from orderrisk.operators.merge import (BUCKET, bucket_of, merge_latest, overwrite_buckets, read_keyed,
-                                       touched, write_keyed)
+from orderrisk.operators.merge import (BUCKET, bucket_of, is_stored, merge_latest, overwrite_buckets,
+                                       read_keyed, touched, touched_buckets, write_keyed)
 from orderrisk.functions.text import ntz_literal
 from orderrisk.plans import common as C
 from orderrisk.schema import CHARGEBACKS, FRAUD_SIGNALS, SHOP_ORDERS
@@ -38,6 +40,10 @@ from orderrisk.session import checkpoint_dir
 from orderrisk.sources.store import stored_rows
 
 
+# Tables that only the job itself reads need no replaced files.
+UNSHARED = dt.timedelta(0)
+
+
 def _stream(spark: SparkSession, schema, source: str, files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
@@ -54,7 +60,7 @@ def _run(writer, checkpoint: str) -> None:
 
 def _ensure_keyed(spark: SparkSession, path: str, schema, key: str, buckets: int) -> None:
     """Create an empty keyed table at ``path`` on first use."""
-    if stored_rows(spark, path) is None:
+    if not is_stored(spark, path):
         write_keyed(spark.createDataFrame([], schema), path, key, buckets)
 
 
@@ -93,7 +99,7 @@ def score_orders(spark: SparkSession, orders_source: str, signals_source: str, r
         F.lit(None).cast("string").alias("rule_level"))
     _ensure_keyed(spark, sink, empty_scored.schema, "order_id", buckets)
 
-    def rescore(hit: DataFrame) -> None:
+    def rescore(hit: list[int]) -> None:
         o = touched(spark, orders_path, hit, order_schema).select(*ORDER_STATE[:-1], BUCKET)
         s = touched(spark, signals_path, hit, signal_schema).select(*SIGNAL_STATE[:-1])
         scored = (o.join(s, "order_id", "inner")
@@ -101,19 +107,15 @@ def score_orders(spark: SparkSession, orders_source: str, signals_source: str, r
                           R.fraud_risk_score().alias("fraud_risk_score"),
                           R.weighted_level().alias("weighted_level"),
                           R.rule_level().alias("rule_level"), BUCKET))
-        # Scored orders only ever gain rows or change values, so rewriting
-        # the touched buckets that have scored rows is a complete upsert.
-        overwrite_buckets(scored, sink)
+        overwrite_buckets(scored, sink, hit)
 
     def on_orders(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*ORDER_STATE)
-        merge_latest(spark, orders_path, rows, "order_id", "ingested_at", buckets)
-        rescore(rows.select(bucket_of("order_id", buckets).alias(BUCKET)).distinct())
+        rescore(merge_latest(spark, orders_path, rows, "order_id", "ingested_at", buckets, keep=UNSHARED))
 
     def on_signals(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SIGNAL_STATE)
-        merge_latest(spark, signals_path, rows, "order_id", "ingested_at", buckets)
-        rescore(rows.select(bucket_of("order_id", buckets).alias(BUCKET)).distinct())
+        rescore(merge_latest(spark, signals_path, rows, "order_id", "ingested_at", buckets, keep=UNSHARED))
 
     _run(_stream(spark, SHOP_ORDERS, orders_source, files_per_trigger).writeStream
          .foreachBatch(on_orders), f"{root}/_checkpoints/orders")
@@ -130,20 +132,20 @@ def risk_distribution(spark: SparkSession, signals_source: str, root: str, bucke
     current, counts = f"{root}/signals_current", f"{root}/level_counts"
     state_schema = spark.createDataFrame([], FRAUD_SIGNALS).select(*SIGNAL_STATE).schema
     _ensure_keyed(spark, current, state_schema, "order_id", buckets)
+    counts_schema = spark.createDataFrame([], "fraud_risk_level string, n_orders long").schema
+    _ensure_keyed(spark, counts, counts_schema, "fraud_risk_level", buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SIGNAL_STATE)
-        merge_latest(spark, current, rows, "order_id", "ingested_at", buckets)
-        hit = rows.select(bucket_of("order_id", buckets).alias(BUCKET)).distinct()
+        hit = merge_latest(spark, current, rows, "order_id", "ingested_at", buckets, keep=UNSHARED)
         per_bucket = (touched(spark, current, hit, state_schema)
                       .groupBy(BUCKET, R.rule_level().alias("fraud_risk_level"))
                       .agg(F.count(F.lit(1)).alias("n_orders")))
-        overwrite_buckets(per_bucket, counts)
+        overwrite_buckets(per_bucket, counts, hit)
 
     _run(_stream(spark, FRAUD_SIGNALS, signals_source, files_per_trigger).writeStream
          .foreachBatch(on_batch), f"{root}/_checkpoints/signals")
-    counts_schema = "fraud_risk_level string, n_orders long, bucket int"
-    return (spark.read.schema(counts_schema).parquet(counts).groupBy("fraud_risk_level")
+    return (read_keyed(spark, counts, counts_schema).groupBy("fraud_risk_level")
             .agg(F.sum("n_orders").cast("long").alias("n_orders"))
             .where(F.col("n_orders") > 0))
 
@@ -234,12 +236,12 @@ def high_risk_alerts(spark: SparkSession, signals_source: str, root: str, bucket
                  .select("order_id", F.col("r.ingested_at").alias("alert_at"),
                          "r.payment_risk_score", "r.device_change_flag", "r.high_value_flag")
                  .withColumn(BUCKET, bucket_of("order_id", buckets)))
-        hit = first.select(BUCKET).distinct()
+        hit = touched_buckets(first, "order_id", buckets)
         known = touched(spark, alerts, hit, alert_schema).select(*ALERT_COLUMNS, BUCKET)
         earliest = (known.unionByName(first).groupBy("order_id", BUCKET)
                     .agg(F.min_by(F.struct(*ALERT_COLUMNS[1:]), "alert_at").alias("r"))
                     .select("order_id", "r.*", BUCKET))
-        overwrite_buckets(earliest, alerts)
+        overwrite_buckets(earliest, alerts, hit)
 
     _run(_stream(spark, FRAUD_SIGNALS, signals_source, files_per_trigger).writeStream
          .foreachBatch(on_batch), f"{root}/_checkpoints/signals")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderrisk.operators import merge, topk
 from orderrisk.operators.versions import latest_rows
+from orderrisk.sources import manifest
 
 T = dt.datetime
 
@@ -47,12 +50,68 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     schema = "k long, v string, ts timestamp_ntz"
     merge.write_keyed(spark.createDataFrame([(k, "x", T(2025, 1, 1)) for k in range(1000)], schema),
                       path, "k", 0, width=100)
-    before = {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("bucket=")}
+    before = _files(path)
     merge.merge_latest(spark, path, spark.createDataFrame([(950, "y", T(2025, 2, 1))], schema),
                        "k", "ts", 0, width=100)
-    after = {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("bucket=")}
-    changed = {f for f in before if after[f] != before[f]}
-    assert changed == {"bucket=9"}
+    after = _files(path)
+    assert before.items() <= after.items()
+    assert {f.split("/")[-2] for f in set(after) - set(before)} == {"bucket=9"}
+    rows = {r["k"]: r["v"] for r in merge.read_keyed(spark, path).collect()}
+    assert len(rows) == 1000 and [k for k, v in rows.items() if v == "y"] == [950]
+
+
+def _files(path):
+    """Data files and when they were written."""
+    return {f: os.path.getmtime(f) for f in glob.glob(f"{path}/data/*/*/*.parquet")}
+
+
+@pytest.mark.parametrize("broken", ["publish", "written_parts"])
+def test_a_merge_that_fails_at_its_end_changes_nothing(spark, tmp_path, monkeypatch, broken):
+    path, schema = str(tmp_path / "keyed"), "k long, v string, ts timestamp_ntz"
+    merge.write_keyed(spark.createDataFrame([(k, "old", T(2025, 1, 1)) for k in range(40)], schema), path, "k", 4)
+    batch = spark.createDataFrame([(k, "new", T(2025, 1, 2)) for k in range(20, 60)], schema)
+
+    def fail(*_):
+        raise OSError("stopped while the merge was finishing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(manifest, broken, fail)
+        with pytest.raises(OSError):
+            merge.merge_latest(spark, path, batch, "k", "ts", 4)
+    assert sorted(r[:2] for r in merge.read_keyed(spark, path).collect()) == [(k, "old") for k in range(40)]
+    merge.merge_latest(spark, path, batch, "k", "ts", 4)
+    assert sorted(r[:2] for r in merge.read_keyed(spark, path).collect()) == [
+        (k, "old" if k < 20 else "new") for k in range(60)]
+
+
+def test_readers_finish_on_the_version_they_began_with(spark, tmp_path):
+    path, schema = str(tmp_path / "keyed"), "k long, v int, ts timestamp_ntz"
+    day = [T(2025, 1, 1) + dt.timedelta(days=i) for i in range(6)]
+    merge.write_keyed(spark.createDataFrame([(k, 0, day[0]) for k in range(30)], schema), path, "k", 3)
+    begun = [merge.read_keyed(spark, path)]
+    for i in range(1, 5):
+        merge.merge_latest(spark, path, spark.createDataFrame([(k, i, day[i]) for k in range(0, 30, i)], schema), "k", "ts", 3)
+        begun.append(merge.read_keyed(spark, path))
+    for i, rows in enumerate(begun):
+        assert {r["k"]: r["v"] for r in rows.collect()} == {
+            k: max(j for j in range(i + 1) if j == 0 or k % j == 0) for k in range(30)}
+    # Without a time to keep them, replaced files make way for the next merge.
+    places = len(glob.glob(f"{path}/data/place=*"))
+    for i in range(3):
+        merge.merge_latest(spark, path, spark.createDataFrame([(1, 9, day[5])], schema), "k", "ts", 3, keep=dt.timedelta(0))
+    assert len(glob.glob(f"{path}/data/place=*")) <= places + 1
+
+
+def test_a_bucket_can_lose_its_last_row(spark, tmp_path):
+    path = str(tmp_path / "keyed")
+    rows = spark.createDataFrame([(k,) for k in range(30)], "k long")
+    merge.write_keyed(rows, path, "k", 0, width=10)
+    for _ in range(3):  # also where the bucket's former places are used again
+        merge.overwrite_buckets(rows.limit(0).withColumn("bucket", F.lit(1)), path, [1], keep=dt.timedelta(0))
+        assert sorted(r[0] for r in merge.read_keyed(spark, path).collect()) == [*range(10), *range(20, 30)]
+        merge.overwrite_buckets(rows.where("k between 10 and 19").withColumn("bucket", F.lit(1)), path, [1],
+                                keep=dt.timedelta(0))
+        assert merge.read_keyed(spark, path).count() == 30
 
 
 def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
@@ -64,7 +123,7 @@ def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
         merge.write_keyed(rows, path, "k", 0, width=1_000_000)
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
-    files = [f for f in os.listdir(os.path.join(path, "bucket=0")) if f.endswith(".parquet")]
+    files = [f for f in os.listdir(os.path.join(path, "data", "place=0", "bucket=0")) if f.endswith(".parquet")]
     assert len(files) > 1 and merge.read_keyed(spark, path).distinct().count() == 100_000
 
 

@@ -63,6 +63,15 @@ def test_replaced_content_is_old_or_new(spark, scratch, monkeypatch):
     assert store.replace_content(store.current_content(spark, location).distinct(), location).count() == 1
 
 
+def test_replaced_content_stays_for_its_readers(spark, tmp_path):
+    location, hour = str(tmp_path / "kept"), dt.timedelta(hours=1)
+    begun = [store.replace_content(spark.range(n + 1), location, keep=hour) for n in range(4)]
+    assert [df.count() for df in begun] == [1, 2, 3, 4]
+    # With nothing to keep, only the new content is left.
+    assert store.replace_content(spark.range(9), location, keep=dt.timedelta(0)).count() == 9
+    assert spark.read.schema("id long").parquet(f"{location}/data").count() == 9
+
+
 def test_csv_header_rules(spark, scratch):
     base = os.path.join(scratch, "headers")
     os.makedirs(base, exist_ok=True)
