@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from orderrisk.plans import (approx, batch, generation, insights, integrity, learning, loading,
-                             outcomes, quality, report, revenue, scoring)
+                             outcomes, published, quality, report, revenue, scoring)
 from orderrisk.schema import LOAD_ORDER
 from orderrisk.session import new_run_dir, warehouse_root
 from orderrisk.sources import csv
@@ -307,12 +307,18 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _stored_location(spark, "quarantine_load"))
 
 
+def published_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current records as one load, and report from that load."""
+    return published.published_fraud_report(spark, read_tables(spark, data_dir, *LOAD_ORDER),
+                                            new_run_dir(spark, "published"))
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write shop_orders as headered CSV and return the written data lines."""
     orders = read_tables(spark, data_dir, "shop_orders")["shop_orders"]
     target = _stored_location(spark, "csv_export/shop_orders.csv")
     csv.write_csv(orders, target)
-    return csv.read_lines(spark, target, orders.columns)
+    return csv.read_lines(spark, target)
 
 
 # Generation ------------------------------------------------------------------

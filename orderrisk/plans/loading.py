@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -154,26 +154,38 @@ def load_violations(typed: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def validated_load(spark: SparkSession, files: Mapping[str, str], target_root: str,
-                   multiline: bool = True) -> tuple[DataFrame, str | None]:
+def publish_load(tables: Mapping[str, DataFrame], target_root: str, files: Sequence[str],
+                 action: str = LOAD_ACTION) -> str:
+    """Publish the five tables as one load and return its folder. The audit row,
+    which names ``files``, is written last; until then no reader sees the load."""
+    load_dir = os.path.join(target_root, "loads", f"load-{uuid.uuid4().hex}")
+    for t in LOAD_ORDER:
+        tables[t].write.mode("errorifexists").parquet(os.path.join(load_dir, f"{t}.parquet"))
+    audit_row(tables[LOAD_ORDER[0]].sparkSession, list(files), action).write.mode("errorifexists").parquet(
+        os.path.join(load_dir, "audit_log"))
+    return load_dir
+
+
+def validated_load(spark: SparkSession, files: Mapping[str, str],
+                   target_root: str) -> tuple[DataFrame, str | None]:
     """Validate the five CSV inputs and publish them only when clean.
 
     Returns the violations (zero rows when clean) and the published load
-    folder (None when nothing was published)."""
+    folder (None when nothing was published). Each input is parsed once; the
+    checks and the published tables are made from the typed rows stored then."""
     check_inputs(spark, files)
-    raw = {t: scan_csv(spark, files[t], SPECS[t].columns, multiline, allow_missing=True)
-           for t in LOAD_ORDER}
-    typed = {t: typed_with_problems(t, raw[t]) for t in LOAD_ORDER}
+    stage = os.path.join(target_root, "staged", uuid.uuid4().hex)
+    typed = {}
+    for t in LOAD_ORDER:
+        raw = scan_csv(spark, files[t], SPECS[t].columns, allow_missing=True)
+        rows = typed_with_problems(t, raw)
+        rows.write.parquet(os.path.join(stage, t))
+        typed[t] = spark.read.schema(rows.schema).parquet(os.path.join(stage, t))
     violations = load_violations(typed)
     if not violations.isEmpty():
         return violations, None
-    load_dir = os.path.join(target_root, "loads", f"load-{uuid.uuid4().hex}")
-    for t in LOAD_ORDER:
-        typed[t].drop("_key_text", "_problems").write.mode("errorifexists").parquet(
-            os.path.join(load_dir, f"{t}.parquet"))
-    audit_row(spark, [os.path.basename(os.path.normpath(files[t])) for t in LOAD_ORDER]) \
-        .write.mode("errorifexists").parquet(os.path.join(load_dir, "audit_log"))
-    return violations, load_dir
+    names = [os.path.basename(os.path.normpath(files[t])) for t in LOAD_ORDER]
+    return violations, publish_load({t: typed[t].select(*SPECS[t].columns) for t in LOAD_ORDER}, target_root, names)
 
 
 def latest_load(spark: SparkSession, target_root: str) -> str | None:
@@ -258,10 +270,11 @@ def quarantine_load(spark: SparkSession, tables: Mapping[str, DataFrame], target
     (audit_row(spark, [], action="quarantine_load")
      .withColumn("detail", F.lit("; ".join(counts)))
      .write.mode("append").parquet(os.path.join(target_root, "audit_log")))
-    stored = spark.read.parquet(quarantine)
+    # Few different lists of reasons, however many rows a key has.
+    stored = spark.read.parquet(quarantine).groupBy("table_name", "key", "reasons").agg(F.count(F.lit(1)).alias("n"))
     return (stored.groupBy("table_name", "key")
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("reasons")))).alias("reasons"),
-                 F.count(F.lit(1)).alias("n_rows")))
+                 F.sum("n").alias("n_rows")))
 
 
 # ---------------------------------------------------------------------------

@@ -78,9 +78,11 @@ def top_products_by_revenue(items: DataFrame, products: DataFrame, n: int = 20)
 
 
 def load_summary_metrics(customers: DataFrame, products: DataFrame, orders: DataFrame,
-                         items: DataFrame, signals: DataFrame, audit_rows: int = 1) -> DataFrame:
+                         items: DataFrame, signals: DataFrame, audit_log: DataFrame | None = None) -> DataFrame:
     """One row: row counts of the six tables, total revenue and mean order
-    value over every order row (every status, repeats included).
+    value over every order row (every status, repeats included). Tables that are
+    not a published load have no ``audit_log``; it then counts as the one row that
+    a load of them writes.
 
     Each table is reduced to one partial row, the five rows are unioned and
     a single global aggregation lays them out side by side (no joins)."""
@@ -94,6 +96,8 @@ def load_summary_metrics(customers: DataFrame, products: DataFrame, orders: Data
     parts = (rows("customers", customers).unionByName(rows("products", products))
              .unionByName(money).unionByName(rows("order_items", items))
              .unionByName(rows("fraud_signals", signals)))
+    if audit_log is not None:
+        parts = parts.unionByName(rows("audit_log", audit_log))
 
     def count_of(name: str) -> F.Column:
         return F.coalesce(F.sum(F.when(F.col("t") == name, F.col("n"))), F.lit(0)).cast("long")
@@ -105,7 +109,7 @@ def load_summary_metrics(customers: DataFrame, products: DataFrame, orders: Data
         count_of("shop_orders").alias("shop_orders_rows"),
         count_of("order_items").alias("order_items_rows"),
         count_of("fraud_signals").alias("fraud_signals_rows"),
-        F.lit(audit_rows).cast("long").alias("audit_log_rows"),
+        (F.lit(1).cast("long") if audit_log is None else count_of("audit_log")).alias("audit_log_rows"),
         F.coalesce(M.round_money(total), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(M.round_money(total / F.sum("k")), F.lit(0.0)).alias("avg_order_value"),
     )

@@ -2,9 +2,16 @@
 
 Reading binds columns by header name: the header of every file must name
 exactly the expected columns (in any order, each once), otherwise the read
-fails rather than silently binding by position. Fields are read as text;
-an empty field, quoted or not, is null, and nothing is trimmed. CRLF within a
-quoted field is read as LF.
+fails rather than silently binding by position. Fields are read as text, with
+the line breaks they hold; an empty field, quoted or not, is null, and nothing
+is trimmed.
+
+A quoted field may hold line breaks, so where a record ends depends on all
+quotes before it. Files are still read in many splits. A first pass finds for
+each split whether it ends within a quoted field, for either way it can begin;
+chaining these answers tells how every split begins. The second pass cuts all
+splits into records at once, and the few records that lie across splits are put
+together from their pieces.
 
 Writing formats each line with Spark expressions: nulls as empty fields,
 text quoted only when it holds a comma, quote, line break or surrounding
@@ -17,45 +24,184 @@ line breaks inside quoted fields.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from orderrisk.session import checkpoint_dir
 
 
 class CsvHeaderError(ValueError):
     """A CSV header that does not name the expected columns."""
 
 
-def _reader(spark: SparkSession, multiline: bool):
-    return (spark.read.option("header", True).option("multiLine", multiline)
-            .option("escape", '"').option("quote", '"').option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+def ends_quoted(line: str, quoted: bool) -> bool:
+    """Whether a line ends within a quoted field, if it begins within one or not.
+    Only a quote at the start of a field opens it; doubled ones are text."""
+    at = 0
+    while True:
+        if not quoted and line.startswith('"', at):
+            quoted, at = True, at + 1
+        if quoted:
+            at = line.find('"', at)
+            while at >= 0 and line.startswith('"', at + 1):
+                at = line.find('"', at + 2)
+            if at < 0:
+                return True
+            quoted = False
+        at = line.find(",", at) + 1
+        if not at:
+            return False
+
+
+def cut_records(lines: pa.Array, quoted: bool) -> tuple[Sequence, list[str], bool]:
+    """The records that end in ``lines``, the lines after the last one, and
+    whether these end within a quoted field."""
+    after = np.zeros(len(lines), dtype=bool)
+    done = 0
+    for i in np.flatnonzero(pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)).tolist():
+        after[done:i] = quoted
+        quoted, done = ends_quoted(lines[i].as_py(), quoted), i
+    after[done:] = quoted
+    if not after.any():
+        return lines, [], False
+    ends = np.flatnonzero(~after) + 1
+    text = lines.to_pylist()
+    records = ["\n".join(text[a:b]) for a, b in zip([0, *ends.tolist()], ends.tolist())]
+    return records, text[ends[-1] if len(ends) else 0:], quoted
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.Array]]]:
+    """The lines of each split of a file, which follow one another in a task."""
+    def parts() -> Iterator[tuple[tuple[int, int], pa.Array]]:
+        for batch in batches:
+            file, start = (batch.column(i).to_numpy() for i in (1, 2))
+            cuts = np.flatnonzero((np.diff(file) != 0) | (np.diff(start) != 0)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(file)]):
+                if b > a:
+                    yield (int(file[a]), int(start[a])), batch.column(0).slice(a, b - a)
+
+    for split, lines in groupby(parts(), key=lambda part: part[0]):
+        yield split, (part[1] for part in lines)
+
+
+SEAMS = T.StructType([T.StructField(name, kind, True) for name, kind in (
+    ("file", T.LongType()), ("start", T.LongType()), ("header", T.StringType()), ("quoted", T.BooleanType()),
+    ("ends_quoted", T.BooleanType()), ("closes", T.BooleanType()), ("head", T.StringType()), ("tail", T.StringType()))])
+
 
+def _seams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each split and either way it can begin: whether it ends within a
+    quoted field, whether a record ends in it, its text up to the first such end
+    and after the last one."""
+    for (file, start), parts in _by_split(batches):
+        heads: dict[bool, str | None] = {False: None, True: None}
+        quoted, rest = {False: False, True: True}, {False: [], True: []}
+        header = None
+        for lines in parts:
+            header = lines[0].as_py() if header is None else header
+            for begin in heads:
+                records, unfinished, quoted[begin] = cut_records(lines, quoted[begin])
+                if len(records) and heads[begin] is None:
+                    heads[begin] = "\n".join([*rest[begin], str(records[0])])
+                rest[begin] = unfinished if len(records) else rest[begin] + unfinished
+        yield pa.RecordBatch.from_pylist(
+            [{"file": file, "start": start, "header": header, "quoted": begin, "ends_quoted": quoted[begin],
+              "closes": head is not None, "head": head, "tail": "\n".join(rest[begin])}
+             for begin, head in heads.items()], to_arrow_schema(SEAMS))
 
-def scan_csv(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True,
-             allow_missing: bool = False) -> DataFrame:
+
+def _chain(ends: dict[tuple[int, int, bool], tuple[bool, bool]]) -> tuple[dict[tuple[int, int], bool], list[tuple]]:
+    """How each split begins, and the pieces of records that lie across splits:
+    (file, split, how it begins, whether its head, split where the record began)."""
+    begins, pieces = {}, []
+    for file, splits in groupby(sorted({key[:2] for key in ends}), key=lambda split: split[0]):
+        quoted, opened = False, 0
+        for _, start in splits:
+            begins[file, start] = quoted
+            ends_within, closes = ends[file, start, quoted]
+            if quoted:
+                pieces.append((file, start, quoted, closes, opened))
+            if ends_within and (closes or not quoted):
+                opened = start
+                pieces.append((file, start, quoted, False, opened))
+            quoted = ends_within
+    return begins, pieces
+
+
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The data records of headered CSV files as text (``line``, without its
+    line end), and the different header lines. Blank lines are left out."""
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select("value", F.xxhash64("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("start")))
+    checkpoint_dir(spark)
+    seams = lines.mapInArrow(_seams, SEAMS).checkpoint()
+    # A few flags for each split are gathered, and none of its text.
+    begins, pieces = _chain({(r[0], r[1], r[2]): (r[3], r[4]) for r in seams.select(
+        "file", "start", "quoted", "ends_quoted", "closes").collect()})
+    headers = [r[0] for r in seams.where("start = 0").select("header").distinct().collect()]
+    known = spark.sparkContext.broadcast(begins)
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, parts in _by_split(batches):
+            if split not in known.value:
+                raise RuntimeError("the files were split anew between two passes; set spark.sql.files.minPartitionNum")
+            quoted, rest = known.value[split], []
+            skip = quoted or split[1] == 0  # the end of an earlier record, or the header
+            for part in parts:
+                records, unfinished, quoted = cut_records(part, quoted)
+                if not len(records):
+                    rest += unfinished
+                    continue
+                if skip:
+                    records, skip = records[1:], False
+                elif rest:
+                    records = ["\n".join([*rest, str(records[0])]), *map(str, records[1:])]
+                rest = unfinished
+                yield pa.RecordBatch.from_arrays([pa.array(records, pa.string())], names=["line"])
+
+    found = lines.mapInArrow(whole, "line string")
+    if pieces:
+        across = spark.createDataFrame(pieces, "file bigint, start bigint, quoted boolean, is_head boolean, record bigint")
+        text = F.when(F.col("is_head"), F.col("head")).otherwise(F.col("tail"))
+        found = found.unionByName(
+            across.join(seams, ["file", "start", "quoted"]).groupBy("file", "record")
+            .agg(F.array_sort(F.collect_list(F.struct("start", text.alias("text")))).alias("pieces"))
+            .select(F.array_join("pieces.text", "\n").alias("line")))
+    return (found.select(F.regexp_replace("line", "\r\\z", "").alias("line")).where(F.col("line") != ""),
+            [h.removesuffix("\r").removeprefix("\ufeff") for h in headers])
+
+
+def scan_csv(spark: SparkSession, path: str, columns: Sequence[str], allow_missing: bool = False) -> DataFrame:
     """Read headered CSV at ``path`` into string columns ``columns``, bound by
-    header name. ``multiline`` allows quoted line breaks (a file is then read
-    by one task); turn it off for large files with one record per line."""
-    probe = _reader(spark, multiline).csv(path)
-    header = probe.columns
-    if not header:
+    header name. Large files are read by several tasks."""
+    records, headers = read_records(spark, path)
+    if not any(headers):
         raise CsvHeaderError(f"{path}: no header line")
-    expected = set(columns)
-    unknown = [c for c in header if c not in expected]
+    if len(headers) > 1:
+        raise CsvHeaderError(f"{path}: files with different headers {headers[:2]}")
+    header = next(csv.reader(headers))
+    unknown = [c for i, c in enumerate(header) if c not in columns or c in header[:i]]
     if unknown:
         raise CsvHeaderError(f"{path}: unknown or repeated header names {unknown}")
     missing = [c for c in columns if c not in header]
     if missing and not allow_missing:
         raise CsvHeaderError(f"{path}: missing header names {missing}")
-    # Re-read with the header as an explicit string schema and header checks
-    # on, so every file in a folder must carry the same header.
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    df = _reader(spark, multiline).schema(schema).option("enforceSchema", False).csv(path)
-    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in header
+    # Records hold no line end, so CR and LF within fields are left as they are.
+    fields = F.from_csv("line", ", ".join(f"`{c}` string" for c in header), {
+        "lineSep": "\n", "multiLine": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE",
+        "maxColumns": str(len(header) + 1000), "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    df = records.select(fields.alias("fields"))
+    return df.select(*[F.nullif(F.col(f"fields.{c}"), F.lit("")).alias(c) if c in header
                        else F.lit(None).cast("string").alias(c) for c in columns])
 
 
@@ -107,29 +253,23 @@ def csv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *fields).alias("line"))
 
 
-def _with_header(header: str):
-    def prepend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"line": [header]})
-        yield from batches
-    return prepend
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered CSV files under ``path``, replacing the
     folder's earlier content (Spark's overwrite)."""
     header = ",".join(df.columns)
-    lines = csv_lines(df).mapInPandas(_with_header(header), "line string")
-    lines.write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    # Each task writes one file; its rows are numbered from 0 in the lower 33 bits.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = csv_lines(df).select(F.concat(F.when(first, f"{header}\r\n").otherwise(""), "line").alias("line"))
+
+    def write(text: DataFrame) -> None:
+        text.write.mode("overwrite").option("lineSep", "\r\n").option("maxRecordsPerFile", 0).text(path)
 
+    write(lines)
+    if df.sparkSession.read.text(path).isEmpty():
+        write(df.sparkSession.createDataFrame([(header,)], "line string").coalesce(1))
 
-def read_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The data lines of headered CSV files written by ``write_csv``, one for
-    each record, whatever line breaks its quoted fields hold.
 
-    Spark turns CRLF within fields into LF where it takes CRLF for the line end,
-    so lines are read up to LF here and the last field gives up its CR (also one
-    that ends its text)."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    rows = _reader(spark, True).option("lineSep", "\n").schema(schema).csv(path)
-    last = F.regexp_replace(F.col(columns[-1]), "\r$", "")
-    return csv_lines(rows.withColumn(columns[-1], last))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines of headered CSV files as they were written, one for each
+    record, whatever line breaks its quoted fields hold."""
+    return read_records(spark, path)[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(scratch, "roundtrip.csv")
     csv.write_csv(df.coalesce(1), path)
-    lines = sorted(r["line"] for r in csv.read_lines(spark, path, df.columns).collect())
+    lines = sorted(r["line"] for r in csv.read_lines(spark, path).collect())
     assert lines[0] == '1," lead","say ""hi"", then","line\nbreak",10000000.0,2025-01-02 03:04:05.12'
     assert lines[1] == '2,"trail ",,,0.00001,'
     back = csv.scan_csv(spark, path, ["t", "x", "c", "b", "a", "id"]).orderBy(F.col("id").cast("long"))
@@ -40,11 +41,43 @@ def test_csv_keeps_digits_and_line_breaks(spark, scratch):
     path = os.path.join(scratch, "digits.csv")
     df = spark.createDataFrame(rows, "id long, x double, s string")
     csv.write_csv(df, path)
-    lines = sorted(r["line"] for r in csv.read_lines(spark, path, df.columns).collect())
+    lines = sorted(r["line"] for r in csv.read_lines(spark, path).collect())
     assert lines == ['1,0.0000123456789012345,"two\r\nlines"', "2,0." + "0" * 19 + "1,x",
                      "3,-25" + "0" * 29 + ".0,", "4,12500000.0,y", "5,0.1,z", "6,,z"]
 
 
+@pytest.mark.parametrize("split_bytes", [7, 64, 1000, 10**7])
+def test_fields_with_line_breaks_survive_several_tasks(spark, tmp_path, split_bytes):
+    # Made-up text full of quotes, commas and line breaks, one field longer than a split.
+    rng = random.Random(8)
+    rows = [(str(i), *("".join(rng.choices(["a", "é", " ", ",", '"', "\r\n", "\n", "\r", "bcd"], k=rng.randrange(9)))
+                       for _ in range(2))) for i in range(300)]
+    rows[150] = ("150", "long\r\n" * 200, 'x"')
+    path = str(tmp_path / "breaks.csv")
+    df = spark.createDataFrame(rows, "id string, a string, b string")
+    csv.write_csv(df.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        found = csv.scan_csv(spark, path, ["b", "id", "a"])
+        assert (found.rdd.getNumPartitions() > 1) == (split_bytes < 10**7)
+        got = found.collect()
+        n_lines = csv.read_lines(spark, path).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert n_lines == 300
+    assert sorted((r["id"], r["a"], r["b"]) for r in got) == sorted((i, a or None, b or None) for i, a, b in rows)
+
+
+def test_stray_quotes_stay_text(spark, tmp_path):
+    # Deliberately untidy text, made up for the test.
+    with open(tmp_path / "stray.csv", "w", newline="", encoding="utf-8") as file:
+        file.write('\ufeffb,a\n5" pipe,x\n"q"z,y\n\n"",NULL\nshort\nlast,"open\nend')
+    got = csv.scan_csv(spark, str(tmp_path / "stray.csv"), ["a", "b"]).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [("x", '5" pipe'), ("y", '"q"z'), ("NULL", None), (None, "short"), ("open\nend", "last")], key=str)
+
+
 def test_replaced_content_is_old_or_new(spark, scratch, monkeypatch):
     location = os.path.join(scratch, "replaced")
     store.replace_content(spark.createDataFrame([("old",)], "a string"), location)
