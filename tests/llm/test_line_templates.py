@@ -89,3 +89,17 @@ def test_many_templates_with_equal_beginnings(spark):
     rows = spark.createDataFrame([(i, t, "") for i, (t, _) in docs.items()], SCHEMA)
     got = {r.doc_id: r.text for r in drop_recurring_lines(rows).collect()}
     assert got == {i: kept for i, (_, kept) in docs.items()}
+
+
+def test_lines_that_agree_in_too_few_words_stay(spark):
+    """Made-up lines that share seven words of ten with each other, where eight are needed."""
+    rng = random.Random(9)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+
+    shared = [word() for _ in range(7)]
+    rows = [(i, "\n".join([" ".join([*shared, word(), word(), word()]), " ".join(word() for _ in range(30))]))
+            for i in range(48)]
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == rows
