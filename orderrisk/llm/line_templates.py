@@ -89,7 +89,7 @@ def other_lines(marks: list[list[int]]) -> np.ndarray:
 def _lines(docs: DataFrame, id_col: str, text_col: str, leading: int) -> DataFrame:
     """A row for each different line of each document: where it stands
     (``at``), how many words all these lines have and how many the document,
-    and the fingerprint of the other lines. ``marks`` has four bytes for each word."""
+    and the fingerprint of the other lines. ``marks`` has three bytes for each word."""
     spec = (f"id {dict(docs.dtypes)[id_col]}, leaf long, exact long, marks binary, "
             "at array<int>, words long, document_words long, others_a long, others_b long")
     target = to_arrow(spec)
@@ -107,7 +107,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, leading: int) -> DataFra
                             found.setdefault((leaf, exact), (marks, []))[1].append(i)
                     if found:
                         others = other_lines([marks for marks, _ in found.values()]).tolist()
-                        out += [(key, *path, np.array(marks, "<u4").tobytes(), at, len(marks) * len(at), total, *rest)
+                        out += [(key, *path, np.array(marks, "<u4").view("u1").reshape(-1, 4)[:, :3].tobytes(), at, len(marks) * len(at), total, *rest)
                                 for (path, (marks, at)), rest in zip(found.items(), others)]
                 columns = zip(*out) if out else [()] * len(target)
                 yield pa.RecordBatch.from_arrays(
@@ -126,11 +126,11 @@ def _templates(lines: DataFrame, leading: int, likeness: float) -> DataFrame:
     for all, until every line has been one or is like one.
     """
     kinds = hold(lines.groupBy("leaf", "exact").agg(F.min("marks").alias("marks")))
-    words = "octet_length(marks) div 4"
+    words = "octet_length(marks) div 3"
     parts = f"cast(floor(({words}) * {1 - likeness!r}D + 1e-9) as int) + 1"
     cut = f"cast({leading} + floor(greatest({words} - {leading}, 0) * bigint({{}}) / parts) as int)"
-    keys = (f"transform(sequence(0, parts - 1), i -> xxhash64(leaf, i, substring(marks, 4 * {cut.format('i')} + 1, "
-            f"4 * ({cut.format('i + 1')} - {cut.format('i')}))))")
+    keys = (f"transform(sequence(0, parts - 1), i -> xxhash64(leaf, i, substring(marks, 3 * {cut.format('i')} + 1, "
+            f"3 * ({cut.format('i + 1')} - {cut.format('i')}))))")
     places = kinds.withColumn("parts", F.expr(parts)).select("exact", F.explode(F.expr(keys)).alias("place"))
     several = (places.groupBy("place").agg(F.min("exact").alias("low"), F.max("exact").alias("high"))
                .where(F.col("low") != F.col("high")).select((F.col("place") + F.lit(0)).alias("place")))
@@ -138,7 +138,7 @@ def _templates(lines: DataFrame, leading: int, likeness: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = [np.mean(np.frombuffer(a, "<u4") == np.frombuffer(b, "<u4")) >= likeness - 1e-9
+            same = [np.mean((np.frombuffer(a, "u1") == np.frombuffer(b, "u1")).reshape(-1, 3).all(axis=1)) >= likeness - 1e-9
                     for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.filter(pa.array(same, pa.bool_())).select([0, 1])
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -175,6 +176,12 @@ class Aligner:
                    np.diff(links, prepend=0).tobytes(), times.astype(np.int32).tobytes())
 
 
+@lru_cache(maxsize=1)
+def worker_aligner(byte_level: str, pieces: bytes) -> Aligner:
+    """One aligner for all tasks of a Python worker."""
+    return Aligner(byte_level, pieces)
+
+
 def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """How both tokenizers cut every whole text, one row for each row of ``docs``.
@@ -193,7 +200,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
     models = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*models.value)
+        aligner = worker_aligner(*models.value)
         for batch in batches:
             start, size = 0, 0
             lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_pylist()
