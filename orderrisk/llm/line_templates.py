@@ -173,8 +173,9 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Only leaves with lines of several documents matter.
     several = (found.groupBy("leaf").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                .where(F.col("first") != F.col("last")).select((F.col("leaf") + F.lit(0)).alias("leaf")))
-    lines = hold(found.join(several, "leaf", "left_semi"))
-    shared = hold(_templates(lines, leading, likeness))
+    marked = found.join(several, "leaf", "left_semi")
+    lines = hold(marked.drop("marks"))
+    shared = hold(_templates(marked, leading, likeness))
     # Every line is an example of its own template.
     stands = lines.select("id", "exact", "others_a", "others_b")
     named = (stands.withColumnRenamed("exact", "template")
