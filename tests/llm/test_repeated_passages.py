@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from orderrisk.llm.repeated_passages import remove_repeats, suffix_order
+from orderrisk.llm.repeated_passages import pack, remove_repeats, suffix_order, unpack
 
 
 def without_repeats(rows, length):
@@ -71,6 +71,18 @@ def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_runs_are_exchanged_in_less_space_than_their_text():
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
+    text = " ".join(rng.choices(words, k=20_000)).encode()
+    runs = np.frombuffer(b"".join(text[i:i + 67] for i in range(0, len(text), 18)), dtype=np.uint8)
+    assert len(pack(runs)) < len(text) and unpack(pack(runs), np.uint8).tobytes() == runs.tobytes()
+    anchors = np.array(sorted(rng.randrange(1 << 48) for _ in range(4000)))
+    assert len(pack(np.diff(anchors, prepend=0))) < 5.5 * len(anchors)
+    for numbers in (anchors, -anchors, anchors[:0]):
+        assert unpack(pack(numbers)).tolist() == numbers.tolist()
+
+
 @pytest.mark.parametrize("letters", [b"a", b"ab", b"abcdefgh", bytes(range(256))])
 def test_suffixes_are_in_order(letters):
     rng = random.Random(5)
