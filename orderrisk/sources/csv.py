@@ -10,8 +10,8 @@ A quoted field may hold line breaks, so where a record ends depends on all
 quotes before it. Files are still read in many splits. A first pass finds for
 each split whether it ends within a quoted field, for either way it can begin;
 chaining these answers tells how every split begins. The second pass cuts all
-splits into records at once, and the few records that lie across splits are put
-together from their pieces.
+splits into records at once. Splits that share a record are read once more, to
+put it together from its pieces. No pass keeps more text than a record has.
 
 Writing formats each line with Spark expressions: nulls as empty fields,
 text quoted only when it holds a comma, quote, line break or surrounding
@@ -36,8 +36,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from orderrisk.session import checkpoint_dir
-
 
 class CsvHeaderError(ValueError):
     """A CSV header that does not name the expected columns."""
@@ -62,21 +60,27 @@ def ends_quoted(line: str, quoted: bool) -> bool:
             return False
 
 
-def cut_records(lines: pa.Array, quoted: bool) -> tuple[Sequence, list[str], bool]:
-    """The records that end in ``lines``, the lines after the last one, and
-    whether these end within a quoted field."""
+def _quoted_after(lines: pa.Array, quoted: bool) -> np.ndarray:
+    """For each line whether it ends within a quoted field."""
     after = np.zeros(len(lines), dtype=bool)
     done = 0
     for i in np.flatnonzero(pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)).tolist():
         after[done:i] = quoted
         quoted, done = ends_quoted(lines[i].as_py(), quoted), i
     after[done:] = quoted
+    return after
+
+
+def cut_records(lines: pa.Array, quoted: bool) -> tuple[Sequence, list[str], bool]:
+    """The records that end in ``lines``, the lines after the last one, and
+    whether these end within a quoted field."""
+    after = _quoted_after(lines, quoted)
     if not after.any():
         return lines, [], False
     ends = np.flatnonzero(~after) + 1
     text = lines.to_pylist()
     records = ["\n".join(text[a:b]) for a, b in zip([0, *ends.tolist()], ends.tolist())]
-    return records, text[ends[-1] if len(ends) else 0:], quoted
+    return records, text[ends[-1] if len(ends) else 0:], bool(after[-1])
 
 
 def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.Array]]]:
@@ -93,30 +97,31 @@ def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, in
         yield split, (part[1] for part in lines)
 
 
-SEAMS = T.StructType([T.StructField(name, kind, True) for name, kind in (
-    ("file", T.LongType()), ("start", T.LongType()), ("header", T.StringType()), ("quoted", T.BooleanType()),
-    ("ends_quoted", T.BooleanType()), ("closes", T.BooleanType()), ("head", T.StringType()), ("tail", T.StringType()))])
+def _schema(**kinds: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind, True) for name, kind in kinds.items()])
+
+
+SEAMS = _schema(file=T.LongType(), start=T.LongType(), header=T.StringType(), quoted=T.BooleanType(),
+                ends_quoted=T.BooleanType(), closes=T.BooleanType())
+PIECES = _schema(file=T.LongType(), start=T.LongType(), is_head=T.BooleanType(), text=T.StringType())
 
 
 def _seams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each split and either way it can begin: whether it ends within a
-    quoted field, whether a record ends in it, its text up to the first such end
-    and after the last one."""
+    quoted field, and whether a record ends in it."""
     for (file, start), parts in _by_split(batches):
-        heads: dict[bool, str | None] = {False: None, True: None}
-        quoted, rest = {False: False, True: True}, {False: [], True: []}
+        quoted, closes = {False: False, True: True}, {False: False, True: False}
         header = None
         for lines in parts:
-            header = lines[0].as_py() if header is None else header
-            for begin in heads:
-                records, unfinished, quoted[begin] = cut_records(lines, quoted[begin])
-                if len(records) and heads[begin] is None:
-                    heads[begin] = "\n".join([*rest[begin], str(records[0])])
-                rest[begin] = unfinished if len(records) else rest[begin] + unfinished
+            if start == 0 and header is None:
+                header = lines[0].as_py()
+            for begin in quoted:
+                after = _quoted_after(lines, quoted[begin])
+                quoted[begin] = bool(after[-1])
+                closes[begin] |= not after.all()
         yield pa.RecordBatch.from_pylist(
             [{"file": file, "start": start, "header": header, "quoted": begin, "ends_quoted": quoted[begin],
-              "closes": head is not None, "head": head, "tail": "\n".join(rest[begin])}
-             for begin, head in heads.items()], to_arrow_schema(SEAMS))
+              "closes": closes[begin]} for begin in quoted], to_arrow_schema(SEAMS))
 
 
 def _chain(ends: dict[tuple[int, int, bool], tuple[bool, bool]]) -> tuple[dict[tuple[int, int], bool], list[tuple]]:
@@ -143,12 +148,10 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select("value", F.xxhash64("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("start")))
-    checkpoint_dir(spark)
-    seams = lines.mapInArrow(_seams, SEAMS).checkpoint()
-    # A few flags for each split are gathered, and none of its text.
-    begins, pieces = _chain({(r[0], r[1], r[2]): (r[3], r[4]) for r in seams.select(
-        "file", "start", "quoted", "ends_quoted", "closes").collect()})
-    headers = [r[0] for r in seams.where("start = 0").select("header").distinct().collect()]
+    # A few flags for each split are gathered, and none of its text but the header.
+    seams = lines.mapInArrow(_seams, SEAMS).collect()
+    begins, pieces = _chain({(r["file"], r["start"], r["quoted"]): (r["ends_quoted"], r["closes"]) for r in seams})
+    headers = sorted({r["header"] for r in seams if r["start"] == 0})
     known = spark.sparkContext.broadcast(begins)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,13 +172,31 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
                 rest = unfinished
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.string())], names=["line"])
 
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A split's text up to the first end of a record, and after the last one."""
+        for split, parts in _by_split(batches):
+            quoted, head, rest = known.value[split], None, []
+            for part in parts:
+                records, unfinished, quoted = cut_records(part, quoted)
+                if not len(records):
+                    rest += unfinished
+                    continue
+                if head is None:
+                    head = "\n".join([*rest, str(records[0])])
+                rest = unfinished
+            yield pa.RecordBatch.from_pylist(
+                [{"file": split[0], "start": split[1], "is_head": is_head, "text": text}
+                 for is_head, text in ((True, head), (False, "\n".join(rest)))], to_arrow_schema(PIECES))
+
     found = lines.mapInArrow(whole, "line string")
     if pieces:
-        across = spark.createDataFrame(pieces, "file bigint, start bigint, quoted boolean, is_head boolean, record bigint")
-        text = F.when(F.col("is_head"), F.col("head")).otherwise(F.col("tail"))
+        across = spark.createDataFrame([(file, start, is_head, record) for file, start, _, is_head, record in pieces],
+                                       "file bigint, start bigint, is_head boolean, record bigint")
+        shared = lines.join(F.broadcast(across.select("file", "start").distinct()), ["file", "start"], "left_semi")
         found = found.unionByName(
-            across.join(seams, ["file", "start", "quoted"]).groupBy("file", "record")
-            .agg(F.array_sort(F.collect_list(F.struct("start", text.alias("text")))).alias("pieces"))
+            across.join(shared.select(*lines.columns).mapInArrow(ends, PIECES), ["file", "start", "is_head"])
+            .groupBy("file", "record")
+            .agg(F.array_sort(F.collect_list(F.struct("start", "text"))).alias("pieces"))
             .select(F.array_join("pieces.text", "\n").alias("line")))
     return (found.select(F.regexp_replace("line", "\r\\z", "").alias("line")).where(F.col("line") != ""),
             [h.removesuffix("\r").removeprefix("\ufeff") for h in headers])
