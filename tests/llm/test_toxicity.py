@@ -54,6 +54,28 @@ def test_one_class_alone_makes_nothing_toxic(spark):
     assert model == ToxicityModel() and model.probability(model.evidence(b"a b nitwit")) == 0
 
 
+def test_harmless_words_that_are_toxic_only_together(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(400):
+        words, toxic = text(rng, False, 40).split(), i % 4 == 0
+        first, second = sorted(rng.sample(range(1, 40), 2))
+        for phrase in ("cold", "fish"):
+            words.insert(first if toxic or phrase == "cold" else second + 1, phrase)
+        if toxic:
+            words[first], words[first + 1] = "cold", "fish"
+        rows.append((" ".join(words), int(toxic)))
+    model = fit_toxicity(spark.createDataFrame(rows[:300], "text string, toxic int"))
+    assert sum((model.probability(model.evidence(t.encode())) >= 0.5) == toxic for t, toxic in rows[300:]) >= 97
+
+
+@pytest.mark.parametrize("wordless", [(0,), (1,), (0, 1)])
+def test_classes_without_words_make_nothing_toxic(spark, wordless):
+    rows = [("?!" if toxic in wordless else "a b", toxic) for toxic in (0, 1)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.probability(model.evidence(b"a b")) == 0
+
+
 def test_sample_is_bounded_and_keeps_whole_texts(spark):
     docs = spark.range(4000).selectExpr("id as doc_id", "repeat('x', cast(id as int)) as text", "1 as toxic")
     labels = spark.range(4000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
