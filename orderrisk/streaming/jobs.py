@@ -6,11 +6,13 @@ so a stopped job resumes where it left off, and writes idempotently:
 
 * ``ingest_signals``: append-only copy into a Parquet sink; the file sink's
   commit log writes each input file's rows exactly once across restarts.
-* ``score_orders``: per micro-batch, upsert the latest order and signal
-  versions into keyed tables and rescore only the touched key buckets.
+* ``score_orders``: upsert the latest order and signal versions into keyed
+  tables and rescore only the touched key buckets.
 * ``risk_distribution``: latest signal per order in a keyed table plus
   per-bucket level counts, recomputed only for touched buckets, so a
   rescored order moves from its old level to its new one.
+  Both store each micro-batch as it comes and upsert all that a run brought
+  at once, so the tables are rewritten once a run, however many files arrive.
 * ``daily_order_counts``: distinct (day, order, on-time) pairs per
   micro-batch into a day-partitioned table; days emit once closed.
 * ``high_risk_alerts``: one alert per order in order-id buckets, from its
@@ -26,6 +28,7 @@ uses a processing-time trigger with the same code.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +67,26 @@ def _ensure_keyed(spark: SparkSession, path: str, schema, key: str, buckets: int
         write_keyed(spark.createDataFrame([], schema), path, key, buckets)
 
 
+def _gather(stream: DataFrame, root: str, name: str) -> tuple[DataFrame | None, Callable[[], None]]:
+    """Store what arrives, batch by batch. Returns the rows that no run has
+    finished with yet (None: there are none), and what to call once they are:
+    until then, later runs get them again."""
+    spark = stream.sparkSession
+    arrived, finished = f"{root}/arrived/{name}", f"{root}/finished/{name}"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{arrived}/batch={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(on_batch), f"{root}/_checkpoints/{name}")
+    rows, done = stored_rows(spark, arrived), stored_rows(spark, finished)
+    last = rows.agg(F.max("batch")).first()[0] if rows is not None else None
+    before = done.agg(F.max("batch")).first()[0] if done is not None else -1
+    if last is None or last <= before:
+        return None, lambda: None
+    return (rows.where((F.col("batch") > before) & (F.col("batch") <= last)).drop("batch"),
+            lambda: spark.range(last, last + 1).toDF("batch").coalesce(1).write.mode("append").parquet(finished))
+
+
 # --------------------------------------------------------------------------
 
 def ingest_signals(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -135,16 +158,15 @@ def risk_distribution(spark: SparkSession, signals_source: str, root: str, bucke
     counts_schema = spark.createDataFrame([], "fraud_risk_level string, n_orders long").schema
     _ensure_keyed(spark, counts, counts_schema, "fraud_risk_level", buckets)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*SIGNAL_STATE)
+    rows, done = _gather(
+        _stream(spark, FRAUD_SIGNALS, signals_source, files_per_trigger).select(*SIGNAL_STATE), root, "signals")
+    if rows is not None:
         hit = merge_latest(spark, current, rows, "order_id", "ingested_at", buckets, keep=UNSHARED)
         per_bucket = (touched(spark, current, hit, state_schema)
                       .groupBy(BUCKET, R.rule_level().alias("fraud_risk_level"))
                       .agg(F.count(F.lit(1)).alias("n_orders")))
         overwrite_buckets(per_bucket, counts, hit)
-
-    _run(_stream(spark, FRAUD_SIGNALS, signals_source, files_per_trigger).writeStream
-         .foreachBatch(on_batch), f"{root}/_checkpoints/signals")
+        done()
     return (read_keyed(spark, counts, counts_schema).groupBy("fraud_risk_level")
             .agg(F.sum("n_orders").cast("long").alias("n_orders"))
             .where(F.col("n_orders") > 0))

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from orderrisk.schema import FRAUD_SIGNALS
+from orderrisk.sources.manifest import current_version
 from orderrisk.streaming import jobs as streaming
 
 
@@ -27,3 +28,13 @@ def test_an_earlier_signal_in_a_later_file_takes_over_the_alert(spark, scratch):
         alerts = streaming.high_risk_alerts(spark, landing, root, buckets=2)
         assert sorted((r["order_id"], r["alert_at"], r["payment_risk_score"]) for r in alerts.collect()) == [
             (1, first, 0.75), (2, first, 0.8), (3, third, 1.0)]
+
+
+def test_state_is_rewritten_once_a_run_however_many_files_arrive(spark, scratch):
+    landing, root = os.path.join(scratch, "many-files"), os.path.join(scratch, "level-state")
+    for run, scores in enumerate([(0.9, 0.1, 0.5), (0.1, 0.8), ()], start=1):
+        for order, score in enumerate(scores):
+            _signals(spark, [(order, score, dt.datetime(2025, 3, run))]).write.mode("append").parquet(landing)
+        levels = streaming.risk_distribution(spark, landing, root, buckets=2, files_per_trigger=1)
+        assert {r["fraud_risk_level"]: r["n_orders"] for r in levels.collect()} == {"HIGH": 1, "LOW": 1, "MEDIUM": 1}
+        assert current_version(spark, f"{root}/signals_current").number == min(run, 2)
