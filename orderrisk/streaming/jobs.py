@@ -132,18 +132,15 @@ def score_orders(spark: SparkSession, orders_source: str, signals_source: str, r
                           R.rule_level().alias("rule_level"), BUCKET))
         overwrite_buckets(scored, sink, hit)
 
-    def on_orders(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*ORDER_STATE)
-        rescore(merge_latest(spark, orders_path, rows, "order_id", "ingested_at", buckets, keep=UNSHARED))
-
-    def on_signals(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*SIGNAL_STATE)
-        rescore(merge_latest(spark, signals_path, rows, "order_id", "ingested_at", buckets, keep=UNSHARED))
-
-    _run(_stream(spark, SHOP_ORDERS, orders_source, files_per_trigger).writeStream
-         .foreachBatch(on_orders), f"{root}/_checkpoints/orders")
-    _run(_stream(spark, FRAUD_SIGNALS, signals_source, files_per_trigger).writeStream
-         .foreachBatch(on_signals), f"{root}/_checkpoints/signals")
+    orders, orders_done = _gather(
+        _stream(spark, SHOP_ORDERS, orders_source, files_per_trigger).select(*ORDER_STATE), root, "orders")
+    signals, signals_done = _gather(
+        _stream(spark, FRAUD_SIGNALS, signals_source, files_per_trigger).select(*SIGNAL_STATE), root, "signals")
+    hit = {bucket for path, rows in ((orders_path, orders), (signals_path, signals)) if rows is not None
+           for bucket in merge_latest(spark, path, rows, "order_id", "ingested_at", buckets, keep=UNSHARED)}
+    rescore(sorted(hit))
+    orders_done()
+    signals_done()
     return read_keyed(spark, sink, empty_scored.schema).select(*SCORED_COLUMNS)
 
 

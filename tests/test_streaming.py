@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from orderrisk.schema import FRAUD_SIGNALS
+from orderrisk.schema import FRAUD_SIGNALS, SHOP_ORDERS
 from orderrisk.sources.manifest import current_version
 from orderrisk.streaming import jobs as streaming
 
@@ -38,3 +38,18 @@ def test_state_is_rewritten_once_a_run_however_many_files_arrive(spark, scratch)
         levels = streaming.risk_distribution(spark, landing, root, buckets=2, files_per_trigger=1)
         assert {r["fraud_risk_level"]: r["n_orders"] for r in levels.collect()} == {"HIGH": 1, "LOW": 1, "MEDIUM": 1}
         assert current_version(spark, f"{root}/signals_current").number == min(run, 2)
+
+
+def test_scores_are_rewritten_once_a_run_however_many_files_arrive(spark, scratch):
+    orders, signals, root = (os.path.join(scratch, "scored", d) for d in ("orders", "signals", "state"))
+    for run in (1, 2):
+        for order in range(3):
+            at = dt.datetime(2025, 3, run)
+            values = {"order_id": order, "order_total": 10.0 * run, "ingested_at": at}
+            (spark.createDataFrame([tuple(values.get(f.name) for f in SHOP_ORDERS.fields)], SHOP_ORDERS)
+             .coalesce(1).write.mode("append").parquet(orders))
+            _signals(spark, [(order, 0.25 * run, at)]).write.mode("append").parquet(signals)
+        scored = streaming.score_orders(spark, orders, signals, root, buckets=2, files_per_trigger=1)
+        assert sorted((r["order_id"], r["order_total"], r["fraud_risk_score"]) for r in scored.collect()) == [
+            (order, 10.0 * run, 0.25 * run) for order in range(3)]
+        assert current_version(spark, f"{root}/scored").number == run
