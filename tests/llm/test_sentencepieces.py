@@ -56,3 +56,12 @@ def test_unigram_finds_the_best_sum(seed):
         assert encoder.decode(ids) == text
         assert sum(model.pieces[i][1] for i in ids) == pytest.approx(best(text.replace(" ", "▁")))
     assert encoder.encode("zz") == [0]
+
+
+@pytest.mark.parametrize("remembered", [1, 1000])
+def test_texts_that_pieces_do_not_give_back_are_told_however_often_they_come(remembered):
+    model = PieceModel([(None, 0.0), ("a", -1.0), ("b", -1.0), ("▁", -1.0)], space_first=True)
+    encoder = Encoder(model, remembered)
+    for text, restored in [("a b", True), ("a z", False), ("b a", True), ("a z", False), ("a▁b", False), ("", True)] * 3:
+        packed, same = encoder.encode_packed(text)
+        assert (same, len(packed)) == (restored, 4 * len(encoder.encode(text)))
