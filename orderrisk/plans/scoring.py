@@ -16,6 +16,7 @@ from orderrisk.functions import money as M
 from orderrisk.functions import risk as R
 from orderrisk.functions.text import normalized
 from orderrisk.plans import common as C
+from orderrisk.plans.revenue import distinct_lines
 
 SCORE_COLUMNS = ("order_id", "customer_id", "order_date", "order_total", "order_status",
                  "has_signal", "fraud_risk_score", "weighted_level", "rule_level")
@@ -147,7 +148,7 @@ def category_risk_exposure(items: DataFrame, products: DataFrame, orders: DataFr
                            signals: DataFrame) -> DataFrame:
     """Lines, orders and revenue per normalised product category, in total
     and within orders the weighted model rates HIGH or CRITICAL."""
-    lines = (items.dropDuplicates(["item_id"])
+    lines = (distinct_lines(items)
              .join(C.order_ids(orders), "order_id", "left_semi")
              .select("order_id", "product_id", M.line_value().alias("value")))
     cats = products.select("product_id", normalized("category").alias("category"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from orderrisk import schema
-from orderrisk.plans import revenue
+from orderrisk.plans import revenue, scoring
 
 
 def _rows(spark, name, *rows):
@@ -21,3 +21,9 @@ def test_rollup_compares_lines_after_they_are_gathered(spark):
     below = _plan(rollup).split("REPARTITION_BY_NUM")
     assert len(below) == 2 and "Aggregate" not in below[1]
     assert [tuple(r) for r in rollup.collect()] == [(7, 2, 3.0)]
+
+
+def test_category_exposure_compares_lines_after_they_are_gathered(spark):
+    empty = {name: _rows(spark, name) for name in ("order_items", "products", "shop_orders", "fraud_signals")}
+    plan = _plan(scoring.category_risk_exposure(*empty.values()))
+    assert "REPARTITION_BY_NUM" in plan
