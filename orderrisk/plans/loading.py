synthetic_dataset_generation: check a load once, one job for each check

Symptom: loading the generated tables spilled to disk while looking for repeated keys, and did so twice.
Evidence: all checks ran in one union whose parts shared its tasks, so a task held millions of keys; reading the violations then ran every check again.
Fix: each check is a job with all tasks to itself and stores what it finds; callers read the stored violations.
Effect: at 1 GB of input CPU 3051 -> 2294 s, shuffle 1.98 -> 1.39 GB, spill 0.86 -> 0.00 GB, read 15.71 -> 14.83 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 1275 -> 336 MB; at 6 GB of input CPU 15692 -> 13253 s, shuffle 13.03 -> 9.06 GB, spill 5.68 -> 3.24 GB, read 96.58 -> 91.20 GB, longest task 215 -> 196 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 2661 -> 2740 s, shuffle 1.98 -> 1.39 GB, spill 0.77 -> 0.00 GB, read 15.71 -> 14.83 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 1275 -> 336 MB.

@@ -129,14 +129,14 @@ def typed_with_problems(table: str, raw: DataFrame) -> DataFrame:
                       F.array_compact(F.array(*problems)).alias("_problems"))
 
 
-def load_violations(typed: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, rule, column_name, key, n_rows) over the five tables."""
-    parts = []
+def load_violations(typed: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """(table_name, rule, column_name, key, n_rows) over the five tables, by check."""
+    problems, parts = [], []
     for table in LOAD_ORDER:
         df, key = typed[table], SPECS[table].key
-        parts.append(df.select(F.col("_key_text").alias("key"), F.explode("_problems").alias("p"))
-                     .groupBy("p.rule", "p.column_name", "key").agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit(table).alias("table_name"), "rule", "column_name", "key", "n_rows"))
+        problems.append(df.select(F.col("_key_text").alias("key"), F.explode("_problems").alias("p"))
+                        .groupBy("p.rule", "p.column_name", "key").agg(F.count(F.lit(1)).alias("n_rows"))
+                        .select(F.lit(table).alias("table_name"), "rule", "column_name", "key", "n_rows"))
         # By value, not by text: 1 and 01 are the same key.
         parts.append(df.where(F.col(key).isNotNull())
                      .groupBy(F.col(key).cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -151,7 +151,7 @@ def load_violations(typed: Mapping[str, DataFrame]) -> DataFrame:
                      .select(F.lit(child).alias("table_name"), F.lit("foreign_key").alias("rule"),
                              F.lit(col).alias("column_name"), F.col("_v").cast("string").alias("key"),
                              "n_rows"))
-    return union_all(parts)
+    return [union_all(problems), *parts]
 
 
 def publish_load(tables: Mapping[str, DataFrame], target_root: str, files: Sequence[str],
@@ -172,7 +172,8 @@ def validated_load(spark: SparkSession, files: Mapping[str, str],
 
     Returns the violations (zero rows when clean) and the published load
     folder (None when nothing was published). Each input is parsed once; the
-    checks and the published tables are made from the typed rows stored then."""
+    checks and the published tables are made from the typed rows stored then.
+    The violations are stored too, so reading them checks nothing again."""
     check_inputs(spark, files)
     stage = os.path.join(target_root, "staged", uuid.uuid4().hex)
     typed = {}
@@ -181,7 +182,11 @@ def validated_load(spark: SparkSession, files: Mapping[str, str],
         rows = typed_with_problems(t, raw)
         rows.write.parquet(os.path.join(stage, t))
         typed[t] = spark.read.schema(rows.schema).parquet(os.path.join(stage, t))
-    violations = load_violations(typed)
+    checks, found = load_violations(typed), os.path.join(stage, "violations")
+    for check in checks:
+        # One job each: in a common one they share its tasks, and each task holds more keys.
+        check.write.mode("append").parquet(found)
+    violations = spark.read.schema(checks[0].schema).parquet(found)
     if not violations.isEmpty():
         return violations, None
     names = [os.path.basename(os.path.normpath(files[t])) for t in LOAD_ORDER]
