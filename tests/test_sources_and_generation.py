@@ -229,6 +229,16 @@ def test_violations_of_odd_keys_are_stored_with_the_load(spark, tmp_path):
     assert "Aggregate" not in plan and "Join" not in plan
 
 
+def test_each_key_check_is_a_job_of_its_own(spark):
+    typed = {t: spark.createDataFrame([], SPECS[t].schema)
+             .selectExpr("*", "'' AS _key_text", "array(struct('' AS rule, '' AS column_name)) AS _problems")
+             for t in LOAD_ORDER}
+    _, *key_checks = loading.load_violations(typed)
+    assert len(key_checks) == len(LOAD_ORDER) + len(loading.LOAD_REFERENCES)
+    # In a union the checks would share the tasks of one job, and each task hold more keys.
+    assert not any("Union" in check._jdf.queryExecution().analyzed().toString() for check in key_checks)
+
+
 def test_empty_tables_load_without_violations(spark, tmp_path):
     violations, load = loading.validated_load(spark, _written(tmp_path / "csv"), str(tmp_path / "loads"))
     assert violations.isEmpty() and loading.open_load(spark, load)["shop_orders"].isEmpty()
